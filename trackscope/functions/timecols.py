@@ -22,15 +22,16 @@ SERIAL_EPOCH = "1899-12-30"
 # Monday 1900-01-01: whole weeks are counted from this date.
 WEEK_EPOCH = "1900-01-01"
 
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME_SHAPE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME_SHAPE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_utc_instant(date_text: Column, time_text: Column) -> Column:
     """UTC instant of ``yyyy-MM-dd`` + ``HH:mm:ss`` text, or null.
 
     The text must have exactly that shape, untrimmed, and name a real date and
-    time of day (no 24:00:01, no February 30th, no leap second).
+    time of day (no 24:00:01, no February 30th, no leap second).  The shape
+    patterns end in ``\\z`` because ``$`` would also accept a trailing newline.
     """
     shaped = date_text.rlike(_DATE_SHAPE) & time_text.rlike(_TIME_SHAPE)
     parsed = F.concat(date_text, F.lit(" "), time_text).try_cast("timestamp_ntz")

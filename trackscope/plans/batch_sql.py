@@ -338,3 +338,17 @@ u AS (SELECT user_id, max(uploaded_at) AS last_upload FROM upload_batches GROUP
 SELECT b.user_id, b.batches, coalesce(f.fixes, 0) AS fixes, d.first_date, d.last_date,
        u.last_upload
 FROM b LEFT JOIN f USING (user_id) LEFT JOIN d USING (user_id) LEFT JOIN u USING (user_id)"""
+
+EXPORT_LOCALIZED_CSV_SQL = LOCAL + """
+SELECT user_id AS UserID, latitude AS Latitude, longitude AS Longitude, all_zero AS AllZero,
+       altitude AS Altitude, local_serial_day AS "Timestamp", CAST(local_date AS VARCHAR) AS "Date",
+       local_time AS "Time"
+FROM local"""
+
+PARTITIONED_FIX_STORE_SQL = LOCAL + """
+SELECT user_id, latitude, longitude, altitude, serial_day, batch_id, ts_utc, local_time, local_date
+FROM local"""
+
+INCREMENTAL_LOCALIZED_LOAD_SQL = LOCAL + """
+SELECT user_id, batch_id, latitude, longitude, altitude, ts_utc, local_date, local_time
+FROM local"""
