@@ -1,0 +1,92 @@
+"""Per user-day trajectory state for streams whose fixes arrive late or out of order.
+
+A leg depends on the fix before it, so a fix that arrives late changes the
+legs of its day.  ``day_trajectories`` keeps, for every user and local date,
+the positions and times of all fixes seen so far in Spark's state store
+(``applyInPandasWithState``), and each time a day receives fixes it re-forms
+that day's legs from all of them and emits the day's distance and top
+speeds.  A state key is one user on one day, so no key grows with the size
+of the data set, and the work is spread by Spark's shuffle on the key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from trackscope.functions.geo import EARTH_RADIUS_KM
+from trackscope.functions.timecols import epoch_seconds
+
+STATE_SCHEMA = "ts array<bigint>, lat array<double>, lon array<double>"
+DAY_SCHEMA = ("user_id bigint, local_date date, legs bigint, distance_km double, "
+              "top_speed_kmh double, top_speed_measured_kmh double")
+
+
+def day_legs(ts: np.ndarray, lat: np.ndarray, lon: np.ndarray,
+             radius_km: float = EARTH_RADIUS_KM) -> tuple[int, float, float, float]:
+    """Legs, km, top speed (first leg 0) and top measured speed of one day's fixes.
+
+    Fixes are ordered by time, latitude and longitude; the distance is the
+    clamped haversine formula used by the batch jobs.
+    """
+    order = np.lexsort((lon, lat, ts))
+    ts, lat, lon = ts[order], lat[order], lon[order]
+    n = len(ts) - 1
+    if n < 1:
+        return 0, 0.0, 0.0, 0.0
+    phi = np.radians(lat)
+    lam = np.radians(lon)
+    s_phi = np.sin((phi[1:] - phi[:-1]) / 2.0)
+    s_lam = np.sin((lam[1:] - lam[:-1]) / 2.0)
+    a = np.minimum(1.0, s_phi * s_phi + np.cos(phi[:-1]) * np.cos(phi[1:]) * (s_lam * s_lam))
+    km = 2.0 * radius_km * np.arctan2(np.sqrt(a), np.sqrt(1.0 - a))
+    seconds = (ts[1:] - ts[:-1]).astype(np.float64)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        measured = np.where(seconds != 0, km / (seconds / 3600.0), 0.0)
+    zero_first = measured.copy()
+    zero_first[0] = 0.0
+    return n, float(km.sum()), float(zero_first.max()), float(measured.max())
+
+
+def _update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    user_id, local_date = key
+    if state.exists:
+        ts0, lat0, lon0 = state.get
+        parts_ts, parts_lat, parts_lon = [np.asarray(ts0, np.int64)], [np.asarray(lat0)], [np.asarray(lon0)]
+    else:
+        parts_ts, parts_lat, parts_lon = [], [], []
+    for pdf in batches:
+        parts_ts.append(pdf["epoch_s"].to_numpy(np.int64))
+        parts_lat.append(pdf["latitude"].to_numpy(np.float64))
+        parts_lon.append(pdf["longitude"].to_numpy(np.float64))
+    ts = np.concatenate(parts_ts)
+    lat = np.concatenate(parts_lat)
+    lon = np.concatenate(parts_lon)
+    state.update((ts.tolist(), lat.tolist(), lon.tolist()))
+    legs, km, top, top_measured = day_legs(ts, lat, lon)
+    if legs == 0:
+        return
+    yield pd.DataFrame({
+        "user_id": [user_id], "local_date": [local_date], "legs": [legs],
+        "distance_km": [km], "top_speed_kmh": [top], "top_speed_measured_kmh": [top_measured]})
+
+
+def day_trajectories(local_stream: DataFrame) -> DataFrame:
+    """Streaming per user-day leg summary, re-formed whenever the day gets fixes.
+
+    Input: localized fixes (``user_id``, ``local_date``, ``ts_utc``,
+    ``latitude``, ``longitude``); fixes without both coordinates are dropped.
+    Output (update mode): one row per user-day with at least one leg whose
+    fixes changed in the micro-batch, with columns of :data:`DAY_SCHEMA`.
+    """
+    points = (local_stream
+              .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+              .select("user_id", "local_date", epoch_seconds(F.col("ts_utc")).alias("epoch_s"),
+                      "latitude", "longitude"))
+    return points.groupBy("user_id", "local_date").applyInPandasWithState(
+        _update_day, DAY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
