@@ -26,6 +26,16 @@ _DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIME_SHAPE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def utc_text_shaped(date_text: Column, time_text: Column) -> Column:
+    """Whether the text has exactly the ``yyyy-MM-dd`` and ``HH:mm:ss`` shape."""
+    return date_text.rlike(_DATE_SHAPE) & time_text.rlike(_TIME_SHAPE)
+
+
+def cast_utc_instant(date_text: Column, time_text: Column) -> Column:
+    """``TIMESTAMP_NTZ`` of already shaped date and time text; null if not a real instant."""
+    return F.concat(date_text, F.lit(" "), time_text).try_cast("timestamp_ntz")
+
+
 def parse_utc_instant(date_text: Column, time_text: Column) -> Column:
     """UTC instant of ``yyyy-MM-dd`` + ``HH:mm:ss`` text, or null.
 
@@ -33,9 +43,7 @@ def parse_utc_instant(date_text: Column, time_text: Column) -> Column:
     time of day (no 24:00:01, no February 30th, no leap second).  The shape
     patterns end in ``\\z`` because ``$`` would also accept a trailing newline.
     """
-    shaped = date_text.rlike(_DATE_SHAPE) & time_text.rlike(_TIME_SHAPE)
-    parsed = F.concat(date_text, F.lit(" "), time_text).try_cast("timestamp_ntz")
-    return F.when(shaped, parsed)
+    return F.when(utc_text_shaped(date_text, time_text), cast_utc_instant(date_text, time_text))
 
 
 def shift_hours(ts: Column, hours: int) -> Column:

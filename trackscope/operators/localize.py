@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from trackscope.functions.timecols import (
     LOCAL_OFFSET_HOURS,
+    cast_utc_instant,
     local_clock_text,
     parse_utc_instant,
     shift_hours,
+    utc_text_shaped,
 )
 
 LOCALIZED_COLUMNS = [
@@ -33,8 +35,15 @@ def with_utc_instant(raw: DataFrame) -> DataFrame:
 
 
 def valid_fixes(raw: DataFrame) -> DataFrame:
-    """Raw fixes with a parseable UTC time, as ``ts_utc``; repeats are kept."""
-    return with_utc_instant(raw).where(F.col("ts_utc").isNotNull())
+    """Raw fixes with a parseable UTC time, as ``ts_utc``; repeats are kept.
+
+    The shape test runs as its own filter so that it is evaluated once per
+    row; the optimizer inlines ``ts_utc`` into the null test pushed below it.
+    """
+    date_text, time_text = F.col("date_text"), F.col("time_text")
+    return (raw.where(utc_text_shaped(date_text, time_text))
+            .withColumn("ts_utc", cast_utc_instant(date_text, time_text))
+            .where(F.col("ts_utc").isNotNull()))
 
 
 def localize(fixes: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
