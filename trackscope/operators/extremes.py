@@ -22,10 +22,15 @@ def daily_min_latitude(local: DataFrame) -> DataFrame:
 
 
 def southernmost(local: DataFrame) -> DataFrame:
-    """Per user, the smallest latitude and the earliest local date it occurs on."""
-    best = (local.where(F.col("latitude").isNotNull())
+    """Per user, the smallest latitude and the earliest local date it occurs on.
+
+    Daily minima come first with a hash aggregate over the fixes; the
+    struct-valued minimum then only sees one row per user-day.
+    """
+    best = (daily_min_latitude(local)
             .groupBy("user_id")
-            .agg(F.min(F.struct("latitude", "local_date")).alias("best")))
+            .agg(F.min(F.struct(F.col("min_latitude").alias("latitude"), "local_date"))
+                 .alias("best")))
     return best.select("user_id", F.col("best.latitude").alias("min_latitude"),
                        F.col("best.local_date").alias("first_date"))
 

@@ -9,7 +9,7 @@ is at most one row per user and day however many fixes a day holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackscope.functions.geo import FEET_TO_METRES
@@ -22,11 +22,14 @@ def user_day_table(local: DataFrame, speeds: DataFrame) -> DataFrame:
 
     Columns: fixes, first_time, last_time, min_latitude, min_alt_ft, max_alt_ft,
     distance_km and legs (null when the day has no leg), top_speed_kmh.
+    Every aggregate is numeric, so both sides aggregate by hash with a
+    map-side partial step.
     """
+    second = clock_seconds(F.col("local_time"))
     fixes = local.groupBy(*DAY_KEY).agg(
         F.count(F.lit(1)).alias("fixes"),
-        F.min("local_time").alias("first_time"),
-        F.max("local_time").alias("last_time"),
+        F.min(second).alias("first_second"),
+        F.max(second).alias("last_second"),
         F.min("latitude").alias("min_latitude"),
         F.min("altitude").alias("min_alt_ft"),
         F.max("altitude").alias("max_alt_ft"))
@@ -34,7 +37,28 @@ def user_day_table(local: DataFrame, speeds: DataFrame) -> DataFrame:
         F.sum("distance_km").alias("distance_km"),
         F.count(F.lit(1)).alias("legs"),
         F.max("speed_kmh").alias("top_speed_kmh"))
-    return fixes.join(moves, DAY_KEY, "left")
+    # Both sides are already hash-partitioned on the user-day key, so a merge
+    # join needs no further shuffle whatever their size.
+    days = fixes.join(moves.hint("merge"), DAY_KEY, "left")
+    return days.select(
+        *DAY_KEY, "fixes",
+        clock_text(F.col("first_second")).alias("first_time"),
+        clock_text(F.col("last_second")).alias("last_time"),
+        "min_latitude", "min_alt_ft", "max_alt_ft", "distance_km", "legs", "top_speed_kmh")
+
+
+def clock_seconds(clock: Column) -> Column:
+    """Seconds since midnight of ``HH:mm:ss`` text (an integer aggregates by hash)."""
+    return (F.substring(clock, 1, 2).cast("int") * 3600 + F.substring(clock, 4, 2).cast("int") * 60
+            + F.substring(clock, 7, 2).cast("int"))
+
+
+def clock_text(seconds: Column) -> Column:
+    """``HH:mm:ss`` text of seconds since midnight."""
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+    return F.concat(two(F.floor(seconds / 3600)), F.lit(":"),
+                    two(F.floor(seconds % 3600 / 60)), F.lit(":"), two(seconds % 60))
 
 
 def _span_m(max_col: str = "max_alt_ft", min_col: str = "min_alt_ft"):
@@ -66,21 +90,24 @@ def user_activity_profile(days: DataFrame, min_points: int = 5,
                           more_than: int = 100) -> DataFrame:
     """One row per user: fixes, local days, active days, busy weeks, southernmost
     latitude, largest daily altitude range, total km and top leg speed."""
-    per_user = days.groupBy("user_id").agg(
+    weeks = (days.withColumn("week_index", week_index(F.col("local_date")))
+             .groupBy("user_id", "week_index").agg(
+                 F.sum("fixes").alias("fixes"),
+                 F.count(F.lit(1)).alias("local_days"),
+                 F.count(F.when(F.col("fixes") >= min_points, True)).alias("active_days"),
+                 F.min("min_latitude").alias("min_latitude"),
+                 F.max(F.col("max_alt_ft") - F.col("min_alt_ft")).alias("span_ft"),
+                 F.sum("distance_km").alias("distance_km"),
+                 F.max("top_speed_kmh").alias("top_speed_kmh")))
+    return weeks.groupBy("user_id").agg(
         F.sum("fixes").alias("fixes"),
-        F.count(F.lit(1)).alias("local_days"),
-        F.count(F.when(F.col("fixes") >= min_points, True)).alias("active_days"),
+        F.sum("local_days").alias("local_days"),
+        F.sum("active_days").alias("active_days"),
+        F.count(F.when(F.col("fixes") > more_than, True)).alias("busy_weeks"),
         F.min("min_latitude").alias("min_latitude"),
-        (F.max(F.col("max_alt_ft") - F.col("min_alt_ft")) * F.lit(FEET_TO_METRES)).alias("max_span_m"),
+        (F.max("span_ft") * F.lit(FEET_TO_METRES)).alias("max_span_m"),
         F.coalesce(F.sum("distance_km"), F.lit(0.0)).alias("total_km"),
         F.max("top_speed_kmh").alias("top_speed_kmh"))
-    busy = (days.withColumn("week_index", week_index(F.col("local_date")))
-            .groupBy("user_id", "week_index").agg(F.sum("fixes").alias("week_fixes"))
-            .groupBy("user_id").agg(
-                F.count(F.when(F.col("week_fixes") > more_than, True)).alias("busy_weeks")))
-    return per_user.join(busy, "user_id").select(
-        "user_id", "fixes", "local_days", "active_days", "busy_weeks", "min_latitude",
-        "max_span_m", "total_km", "top_speed_kmh")
 
 
 def daily_global_totals(days: DataFrame) -> DataFrame:
