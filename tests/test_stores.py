@@ -104,3 +104,19 @@ def test_incremental_jobs_match_batch(spark):
                      duckdb_rows(folder, batch_sql.INCREMENTAL_LOCALIZED_LOAD_SQL))
     assert_same_rows(spark_rows(incremental.daily_distance_upsert(spark, folder, 100)),
                      duckdb_rows(folder, batch_sql.DAILY_DISTANCE_SQL))
+
+
+def test_point_csv_reader_round_trip(spark, scratch_dir):
+    from trackscope.sources.point_csv import read_point_csv
+
+    raw = read_gps_fixes(spark, data_dir("odd"))
+    out = f"{scratch_dir}/points"
+    (raw.select(F.col("user_id").alias("UserID"), F.col("latitude").alias("Latitude"),
+                F.col("longitude").alias("Longitude"), F.col("all_zero").alias("AllZero"),
+                F.col("altitude").alias("Altitude"), F.col("serial_day").alias("Timestamp"),
+                F.col("date_text").alias("Date"), F.col("time_text").alias("Time"))
+     .write.option("header", True).option("emptyValue", "").csv(out))
+    back = read_point_csv(spark, out)
+    cols = ["user_id", "latitude", "longitude", "all_zero", "altitude", "serial_day"]
+    assert_same_rows(spark_rows(back.select(*cols)), spark_rows(raw.select(*cols)))
+    assert back.columns == [c for c in raw.columns if c not in ("batch_id", "received_at")]

@@ -28,17 +28,22 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     """Upsert ``updates`` into the Parquet table at ``path``.
 
     ``updates`` must hold one row per key and carry ``partition_col``, a
-    function of the key.  Only the partitions present in ``updates`` are
+    function of the key whose values are few (hash buckets, months).  Only the partitions present in ``updates`` are
     rewritten: their old rows whose key is not updated are kept, the rest
     are replaced.
     """
     if not path_exists(spark, path):
         updates.write.partitionBy(partition_col).parquet(path)
         return
-    current = spark.read.schema(updates.schema).parquet(path)
-    touched = updates.select(partition_col).distinct()
-    kept = (current.join(touched, partition_col, "left_semi")
-            .join(updates.select(*keys), keys, "left_anti"))
+    # Partition values are a function of the key with a bounded range (hash
+    # buckets or calendar months), so the touched list is small by design and
+    # lets the read skip every other partition.
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    current = (spark.read.schema(updates.schema).parquet(path)
+               .where(F.col(partition_col).isin(touched)))
+    kept = current.join(updates.select(*keys), keys, "left_anti")
     merged = kept.unionByName(updates.select(*current.columns))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
