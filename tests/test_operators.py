@@ -241,3 +241,40 @@ def test_plans_stay_in_the_jvm_and_windows_have_keys(edge):
     window_plan = _plan(legs)
     assert "Window [" in window_plan
     assert "SinglePartition" not in window_plan
+
+
+def _brute_force_legs(rows):
+    """Legs of (user, day, ts, lat, lon) rows by sorting and pairing in Python."""
+    by_day = {}
+    for r in rows:
+        by_day.setdefault((r[0], r[1]), []).append(r)
+    legs = []
+    for (user, day), pts in by_day.items():
+        pts.sort(key=lambda r: (r[2], r[3], r[4]))
+        for i in range(1, len(pts)):
+            a, b = pts[i - 1], pts[i]
+            legs.append((user, day, i, b[2], b[3], b[4], a[3], a[4],
+                         int((b[2] - a[2]).total_seconds())))
+    return sorted(legs)
+
+
+def test_legs_with_hot_copy_groups_match_brute_force(spark, monkeypatch):
+    import random
+
+    monkeypatch.setattr(movement, "COPY_CHUNK_ROWS", 3)
+    rng = random.Random(11)
+    base = dt.datetime(2009, 7, 6, 0, 0, 0)
+    rows = []
+    for _ in range(300):
+        user = rng.choice([1, 2])
+        ts = base + dt.timedelta(seconds=rng.choice([0, 5, 60, 3600, 50000]))
+        rows.append((user, ts, float(rng.choice([1, 2])), float(rng.choice([3, 4]))))
+    rows += [(1, base, 1.0, 3.0)] * 40
+    df = spark.createDataFrame(rows, "user_id bigint, ts_utc timestamp_ntz, latitude double, "
+                                     "longitude double")
+    local = localize(df)
+    got = sorted((r.user_id, r.local_date, r.leg_index, r.ts_utc, r.latitude, r.longitude,
+                  r.prev_latitude, r.prev_longitude, r.duration_s)
+                 for r in movement.trajectory_legs(local).collect())
+    days = [(r.user_id, r.local_date, r.ts_utc, r.latitude, r.longitude) for r in local.collect()]
+    assert got == _brute_force_legs(days)

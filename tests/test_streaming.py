@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +12,6 @@ from trackscope.operators.localize import localized_fixes
 from trackscope.sources.streams import read_fix_stream
 from trackscope.sources.tables import GPS_FIXES_SCHEMA
 from trackscope.streaming import jobs
-from trackscope.streaming.day_state import day_legs
 
 UTC = dt.timezone.utc
 
@@ -33,22 +31,6 @@ SECOND = [fix(1, 1.0, 0.0, "2009-07-06", "02:00:00", 3, 2),
           fix(3, 1.0, 1.0, "2009-02-30", "01:00:00", 4, 2)]
 
 
-def test_day_legs_matches_spark_legs(spark):
-    rng = np.random.default_rng(3)
-    ts = np.sort(rng.integers(0, 80000, 50))
-    lat = rng.uniform(-60, 60, 50)
-    lon = rng.uniform(-170, 170, 50)
-    rows = [(1, dt.datetime(2009, 7, 6) + dt.timedelta(seconds=int(t)), float(a), float(b))
-            for t, a, b in zip(ts, lat, lon)]
-    df = spark.createDataFrame(rows, "user_id bigint, ts_utc timestamp_ntz, latitude double, "
-                                     "longitude double").withColumn("local_date", F.lit(dt.date(2009, 7, 6)))
-    legs = movement.leg_speeds(movement.trajectory_legs(df), "zero")
-    n, km, top, top_measured = day_legs(ts, lat, lon)
-    agg = legs.agg(F.count(F.lit(1)), F.sum("distance_km"), F.max("speed_kmh")).first()
-    assert n == agg[0] and km == pytest.approx(agg[1], rel=1e-12)
-    assert top == pytest.approx(agg[2], rel=1e-12)
-
-
 def _land(spark, rows, path):
     spark.createDataFrame(rows, GPS_FIXES_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 

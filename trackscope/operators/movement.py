@@ -27,6 +27,100 @@ LEG_COLUMNS = [
 FIRST_LEG_MODES = ("zero", "measured")
 
 
+# Zero-length legs between copies of one fix are generated in chunks of at most
+# this many rows, each chunk in its own task.
+COPY_CHUNK_ROWS = 1 << 20
+
+
+def distinct_points(local: DataFrame) -> DataFrame:
+    """Distinct fixes with both coordinates per user-day, with a ``copies`` count.
+
+    A hash aggregate with a map-side step: a group of repeated rows collapses
+    inside each task before the shuffle.
+    """
+    return (local.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+            .groupBy(*DAY_KEY, "ts_utc", "latitude", "longitude")
+            .agg(F.count(F.lit(1)).alias("copies")))
+
+
+def legs_between_points(points: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Each distinct point with the leg that reaches its first copy.
+
+    ``points`` has the day key, ``ts_utc``, ``latitude``, ``longitude`` and
+    ``copies``, one row per distinct fix.  The window orders the points of
+    each user-day by time, latitude and longitude and adds ``position``
+    (0-based index of the point's first copy in leg order) and ``prev_*``,
+    ``distance_km``, ``duration_s`` of the leg ending there (null for the
+    day's first point).
+    """
+    order = Window.partitionBy(*DAY_KEY).orderBy("ts_utc", "latitude", "longitude")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    paired = points.select(
+        "*",
+        (F.sum("copies").over(running) - F.col("copies")).alias("position"),
+        F.lag("ts_utc").over(order).alias("prev_ts_utc"),
+        F.lag("latitude").over(order).alias("prev_latitude"),
+        F.lag("longitude").over(order).alias("prev_longitude"))
+    # The clamp inside the haversine would turn a missing predecessor into half
+    # the globe, so the first point of a day gets no distance at all.
+    return paired.withColumns({
+        "distance_km": F.when(F.col("prev_ts_utc").isNotNull(), haversine_km(
+            F.col("prev_latitude"), F.col("prev_longitude"),
+            F.col("latitude"), F.col("longitude"), radius_km)),
+        "duration_s": epoch_seconds(F.col("ts_utc")) - epoch_seconds(F.col("prev_ts_utc")),
+    })
+
+
+def point_legs(local: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """:func:`legs_between_points` of :func:`distinct_points`."""
+    return legs_between_points(distinct_points(local), radius_km)
+
+
+def day_leg_summary(points: DataFrame) -> DataFrame:
+    """Per user-day with a leg: legs, km, top speed (first leg 0) and top measured speed.
+
+    Computed from :func:`legs_between_points` rows without expanding repeated
+    fixes: their legs add to the count but have no length, no duration and
+    speed 0.
+    """
+    measured = F.when(F.col("duration_s") != 0,
+                      F.col("distance_km") / (F.col("duration_s") / 3600.0))
+    zero_first = F.when(F.col("position") != 1, measured)
+    days = points.groupBy(*DAY_KEY).agg(
+        (F.sum("copies") - 1).alias("legs"),
+        F.coalesce(F.sum("distance_km"), F.lit(0.0)).alias("distance_km"),
+        F.coalesce(F.max(zero_first), F.lit(0.0)).alias("top_speed_kmh"),
+        F.coalesce(F.max(measured), F.lit(0.0)).alias("top_speed_measured_kmh"))
+    return days.where(F.col("legs") >= 1)
+
+
+def _copy_legs(points: DataFrame) -> DataFrame:
+    """The zero-length legs from each repeated fix to its next copy.
+
+    A point with ``copies`` = m yields m - 1 legs.  They are first described as
+    chunks of at most :data:`COPY_CHUNK_ROWS` legs, the chunks are spread over
+    tasks by a shuffle of the (few) chunk rows, and only then expanded, so no
+    task generates more than one chunk's worth of a hot group.
+    """
+    spark = points.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    repeated = points.where(F.col("copies") > 1)
+    chunks = repeated.select(
+        *DAY_KEY, "ts_utc", "latitude", "longitude", "position", "copies",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 2) / COPY_CHUNK_ROWS)
+                             .cast("int"))).alias("chunk"))
+    spread = chunks.repartition(parts, *DAY_KEY, "ts_utc", "chunk")
+    first = (F.col("position") + 1 + F.col("chunk") * COPY_CHUNK_ROWS).cast("int")
+    last = F.least(F.col("position") + F.col("copies") - 1,
+                   first + (COPY_CHUNK_ROWS - 1)).cast("int")
+    return spread.select(
+        *DAY_KEY, F.explode(F.sequence(first, last)).alias("leg_index"),
+        "ts_utc", "latitude", "longitude",
+        F.col("latitude").alias("prev_latitude"), F.col("longitude").alias("prev_longitude"),
+        F.lit(0.0).alias("distance_km"), F.lit(0).cast("bigint").alias("duration_s"),
+        F.col("ts_utc").alias("prev_ts_utc"))
+
+
 def trajectory_legs(local: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
     """One row per leg, described by its end fix.
 
@@ -35,24 +129,41 @@ def trajectory_legs(local: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> Dat
     after the first pairs with its predecessor.  Legs never cross local
     midnight and bridge any gap within a day.  Columns: :data:`LEG_COLUMNS`
     plus ``prev_ts_utc``.  ``leg_index`` counts 1, 2, ... within the user-day;
-    ``duration_s`` is whole seconds and never negative.
+    ``duration_s`` is whole seconds and never negative.  Repeated fixes give
+    zero-length, zero-duration legs (see :func:`point_legs`).
     """
-    points = (local.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-              .select(*DAY_KEY, "ts_utc", "latitude", "longitude"))
-    order = Window.partitionBy(*DAY_KEY).orderBy("ts_utc", "latitude", "longitude")
-    paired = points.select(
-        "*",
-        (F.row_number().over(order) - 1).alias("leg_index"),
-        F.lag("ts_utc").over(order).alias("prev_ts_utc"),
-        F.lag("latitude").over(order).alias("prev_latitude"),
-        F.lag("longitude").over(order).alias("prev_longitude"))
-    return paired.where(F.col("leg_index") >= 1).select(
-        *DAY_KEY, "leg_index", "ts_utc", "latitude", "longitude",
-        "prev_latitude", "prev_longitude",
-        haversine_km(F.col("prev_latitude"), F.col("prev_longitude"),
-                     F.col("latitude"), F.col("longitude"), radius_km).alias("distance_km"),
-        (epoch_seconds(F.col("ts_utc")) - epoch_seconds(F.col("prev_ts_utc"))).alias("duration_s"),
+    points = point_legs(local, radius_km)
+    moves = points.where(F.col("position") >= 1).select(
+        *DAY_KEY, F.col("position").cast("int").alias("leg_index"), "ts_utc", "latitude",
+        "longitude", "prev_latitude", "prev_longitude", "distance_km", "duration_s",
         "prev_ts_utc")
+    return moves.unionByName(_copy_legs(points))
+
+
+def real_legs(points: DataFrame) -> DataFrame:
+    """Legs between distinct points (from :func:`legs_between_points`), with ``leg_index``.
+
+    Legs between copies of one fix are left out: they have no length, no
+    duration and speed 0, so row-level answers that only concern moving or
+    timed legs need not generate them.
+    """
+    return points.where(F.col("position") >= 1).withColumn(
+        "leg_index", F.col("position").cast("int"))
+
+
+def fastest_day_of(days: DataFrame, measured: bool = False) -> DataFrame:
+    """Per user, the top leg speed and its earliest date from :func:`day_leg_summary` rows."""
+    column = "top_speed_measured_kmh" if measured else "top_speed_kmh"
+    return _earliest_day_of_max(days.select("user_id", "local_date",
+                                            F.col(column).alias("speed_kmh")), "speed_kmh")
+
+
+def user_totals(days: DataFrame) -> DataFrame:
+    """Per user with a leg: total km, days with a leg and legs, from per-day rows."""
+    return days.groupBy("user_id").agg(
+        F.sum("distance_km").alias("total_km"),
+        F.count(F.lit(1)).alias("travel_days"),
+        F.sum("legs").alias("legs"))
 
 
 def measured_speed_kmh(distance_km: str = "distance_km", duration_s: str = "duration_s"):
@@ -97,7 +208,7 @@ def farthest_day(daily: DataFrame) -> DataFrame:
 
 
 def total_distance(legs: DataFrame) -> DataFrame:
-    """One row, ``total_km``: the sum over all legs; null when there is no leg."""
+    """One row, ``total_km``: the sum of ``distance_km`` over legs or per-day rows; null if none."""
     return legs.agg(F.sum("distance_km").alias("total_km"))
 
 
@@ -115,15 +226,16 @@ def fastest_day(speeds: DataFrame) -> DataFrame:
 
 def user_total_distance(legs: DataFrame) -> DataFrame:
     """Per user with a leg: total km, days with a leg, and number of legs."""
-    return daily_distance(legs).groupBy("user_id").agg(
-        F.sum("distance_km").alias("total_km"),
-        F.count(F.lit(1)).alias("travel_days"),
-        F.sum("legs").alias("legs"))
+    return user_totals(daily_distance(legs))
+
 
+def top_users_by_distance(days: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` users with the most kilometres, ties by smaller user id.
 
-def top_users_by_distance(legs: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` users with the most kilometres, ties by smaller user id."""
-    return (user_total_distance(legs).select("user_id", "total_km")
+    ``days`` holds ``distance_km`` per user-day (:func:`daily_distance` or
+    :func:`day_leg_summary`).
+    """
+    return (days.groupBy("user_id").agg(F.sum("distance_km").alias("total_km"))
             .orderBy(F.desc("total_km"), F.asc("user_id")).limit(k))
 
 
@@ -141,7 +253,11 @@ def recording_gaps(legs: DataFrame, min_gap_s: int) -> DataFrame:
 
 
 def user_day_displacement(legs: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """Per user-day: path length, straight-line distance first-to-last fix, and their ratio."""
+    """Per user-day: path length, straight-line distance first-to-last fix, and their ratio.
+
+    ``legs`` may be row-level legs or :func:`real_legs`; zero-length legs
+    between copies change neither end nor length.
+    """
     days = legs.groupBy(*DAY_KEY).agg(
         F.sum("distance_km").alias("path_km"),
         F.min_by(F.struct(F.col("prev_latitude").alias("lat"),

@@ -17,13 +17,14 @@ from trackscope.functions.timecols import week_index, week_start
 from trackscope.operators.activity import DAY_KEY
 
 
-def user_day_table(local: DataFrame, speeds: DataFrame) -> DataFrame:
+def user_day_table(local: DataFrame, moves: DataFrame) -> DataFrame:
     """One row per user-day with a valid fix.
 
     Columns: fixes, first_time, last_time, min_latitude, min_alt_ft, max_alt_ft,
     distance_km and legs (null when the day has no leg), top_speed_kmh.
-    Every aggregate is numeric, so both sides aggregate by hash with a
-    map-side partial step.
+    ``moves`` holds per-day leg rows (``movement.day_leg_summary``).  Every
+    aggregate is numeric, so both sides aggregate by hash with a map-side
+    partial step.
     """
     second = clock_seconds(F.col("local_time"))
     fixes = local.groupBy(*DAY_KEY).agg(
@@ -33,10 +34,7 @@ def user_day_table(local: DataFrame, speeds: DataFrame) -> DataFrame:
         F.min("latitude").alias("min_latitude"),
         F.min("altitude").alias("min_alt_ft"),
         F.max("altitude").alias("max_alt_ft"))
-    moves = speeds.groupBy(*DAY_KEY).agg(
-        F.sum("distance_km").alias("distance_km"),
-        F.count(F.lit(1)).alias("legs"),
-        F.max("speed_kmh").alias("top_speed_kmh"))
+    moves = moves.select(*DAY_KEY, "distance_km", "legs", "top_speed_kmh")
     # Both sides are already hash-partitioned on the user-day key, so a merge
     # join needs no further shuffle whatever their size.
     days = fixes.join(moves.hint("merge"), DAY_KEY, "left")

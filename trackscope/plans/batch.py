@@ -25,15 +25,25 @@ def local_fixes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legs_of(spark: SparkSession, folder: str, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """Trajectory legs of ``folder``'s fixes."""
+    """Row-level trajectory legs of ``folder``'s fixes (repeated fixes expanded)."""
     return movement.trajectory_legs(local_fixes(spark, folder), radius_km)
 
 
+def point_legs_of(spark: SparkSession, folder: str,
+                  radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Legs between the distinct fixes of ``folder``, with copy counts."""
+    return movement.point_legs(local_fixes(spark, folder), radius_km)
+
+
+def day_moves(spark: SparkSession, folder: str, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Per user-day legs, km and top speeds, without expanding repeated fixes."""
+    return movement.day_leg_summary(point_legs_of(spark, folder, radius_km))
+
+
 def user_days(spark: SparkSession, folder: str) -> DataFrame:
     """The user-day table that the summaries aggregate further."""
     local = local_fixes(spark, folder)
-    speeds = movement.leg_speeds(movement.trajectory_legs(local), "zero")
-    return summaries.user_day_table(local, speeds)
+    return summaries.user_day_table(local, movement.day_leg_summary(movement.point_legs(local)))
 
 
 # Localization and counting -------------------------------------------------
@@ -121,8 +131,7 @@ def leg_speeds_measured(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Kilometres of path per user and local date."""
-    return movement.daily_distance(legs_of(spark, folder)).select(
-        "user_id", "local_date", "distance_km")
+    return day_moves(spark, folder).select("user_id", "local_date", "distance_km")
 
 
 def farthest_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,64 +141,67 @@ def farthest_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def farthest_day_with_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, the local date of greatest path length and that length."""
-    return movement.farthest_day(movement.daily_distance(legs_of(spark, folder)))
+    return movement.farthest_day(day_moves(spark, folder))
 
 
 def total_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Kilometres over all legs of all users (Earth radius 6371 km)."""
-    return movement.total_distance(legs_of(spark, folder))
+    return movement.total_distance(day_moves(spark, folder))
 
 
 def total_distance_r6373(spark: SparkSession, folder: str) -> DataFrame:
     """Kilometres over all legs with an Earth radius of 6373 km."""
-    return movement.total_distance(legs_of(spark, folder, 6373.0))
+    return movement.total_distance(day_moves(spark, folder, 6373.0))
 
 
 def fastest_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, the top leg speed (first legs at 0) and its earliest local date."""
-    return movement.fastest_day(movement.leg_speeds(legs_of(spark, folder), "zero"))
+    return movement.fastest_day_of(day_moves(spark, folder))
 
 
 def fastest_day_measured(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, the top leg speed (all legs measured) and its earliest local date."""
-    return movement.fastest_day(movement.leg_speeds(legs_of(spark, folder), "measured"))
+    return movement.fastest_day_of(day_moves(spark, folder), measured=True)
 
 
 def fastest_leg_per_user_day(spark: SparkSession, folder: str) -> DataFrame:
     """Top leg speed (first legs at 0) and leg count per user-day."""
-    return movement.fastest_leg_per_day(movement.leg_speeds(legs_of(spark, folder), "zero"))
+    return day_moves(spark, folder).select(
+        "user_id", "local_date", F.col("top_speed_kmh").alias("max_speed_kmh"), "legs")
 
 
 def user_total_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: total km, days with a leg and number of legs."""
-    return movement.user_total_distance(legs_of(spark, folder))
+    return movement.user_totals(day_moves(spark, folder))
 
 
 def top_users_by_distance(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Top users by total kilometres."""
-    return movement.top_users_by_distance(legs_of(spark, folder), k)
+    return movement.top_users_by_distance(day_moves(spark, folder), k)
 
 
 def implausible_speed_legs(spark: SparkSession, folder: str, max_kmh: float = 1000.0) -> DataFrame:
     """Legs faster than ``max_kmh``, such as receiver glitches, for review."""
-    return movement.implausible_speed_legs(legs_of(spark, folder), max_kmh).select(
+    legs = movement.real_legs(point_legs_of(spark, folder))
+    return movement.implausible_speed_legs(legs, max_kmh).select(
         "user_id", "local_date", "ts_utc", "leg_index", "distance_km", "duration_s", "speed_kmh")
 
 
 def recording_gaps(spark: SparkSession, folder: str, min_gap_s: int = 3600) -> DataFrame:
     """Pauses within a local day longer than ``min_gap_s`` seconds."""
-    return movement.recording_gaps(legs_of(spark, folder), min_gap_s)
+    return movement.recording_gaps(movement.real_legs(point_legs_of(spark, folder)), min_gap_s)
 
 
 def user_day_displacement(spark: SparkSession, folder: str) -> DataFrame:
     """Per user-day: path length against straight-line distance first to last fix."""
-    return movement.user_day_displacement(legs_of(spark, folder))
+    return movement.user_day_displacement(movement.real_legs(point_legs_of(spark, folder)))
 
 
 def dedupe_then_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Kilometres and legs per user-day after removing exact repeated rows."""
     raw = quality.dedupe_fixes(read_gps_fixes(spark, folder))
-    return movement.daily_distance(movement.trajectory_legs(localized_fixes(raw)))
+    days = movement.day_leg_summary(movement.point_legs(localized_fixes(raw)))
+    return days.select("user_id", "local_date", "distance_km", "legs")
 
 
 # Summaries ------------------------------------------------------------------
@@ -228,12 +240,12 @@ def approx_active_days_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_leg_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile of measured leg speed per user."""
-    return approx.approx_leg_speed_quantiles(legs_of(spark, folder))
+    return approx.approx_leg_speed_quantiles(movement.real_legs(point_legs_of(spark, folder)))
 
 
 def approx_daily_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate deciles of kilometres per user-day."""
-    return approx.approx_daily_distance_quantiles(movement.daily_distance(legs_of(spark, folder)))
+    return approx.approx_daily_distance_quantiles(day_moves(spark, folder))
 
 
 def approx_heavy_users(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:

@@ -166,7 +166,7 @@ def daily_distance_merger(daily_path: str) -> Callable[[SparkSession, FixStore,
         day_fixes = (store.fixes(spark, up_to_load=load_id)
                      .where(F.col("local_date").isin(dates))
                      .join(touched, ["user_id", "local_date"], "left_semi"))
-        daily = (movement.daily_distance(movement.trajectory_legs(day_fixes))
+        daily = (movement.day_leg_summary(movement.point_legs(day_fixes))
                  .select("user_id", "local_date", "distance_km")
                  .withColumn("local_month", F.date_format("local_date", "yyyy-MM")))
         merge_by_key(spark, daily, daily_path, ["user_id", "local_date"], "local_month")

@@ -67,8 +67,8 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 def lines_to_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
     """From raw lines to kilometres per user and local date, quarantining bad lines."""
     fixes = _ingest(spark, folder, "lines_to_daily_distance").fixes(spark)
-    legs = movement.trajectory_legs(localize(fixes))
-    return movement.daily_distance(legs).select("user_id", "local_date", "distance_km")
+    days = movement.day_leg_summary(movement.point_legs(localize(fixes)))
+    return days.select("user_id", "local_date", "distance_km")
 
 
 STORE_KEY = ["file_name", "line_no"]

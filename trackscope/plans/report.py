@@ -1,7 +1,7 @@
 """The whole trajectory report: localize once, then answer all seven questions.
 
-The localized fixes and the trajectory legs are each written once to the
-run folder and every answer reads them from there, so the raw input is
+The localized fixes and the per user-day leg summary are each written once
+to the run folder and every answer reads them from there, so the raw input is
 parsed once and the lineage of each answer is short.  The answers are
 written as separate tables and also returned together in one long table:
 
@@ -50,17 +50,17 @@ def report_from_local(spark: SparkSession, local: DataFrame, out: str) -> DataFr
     """Write the seven answers for ``local`` fixes under ``out`` and return them together."""
     local.write.mode("overwrite").parquet(f"{out}/localized_fixes")
     local = spark.read.parquet(f"{out}/localized_fixes")
-    movement.trajectory_legs(local).write.mode("overwrite").parquet(f"{out}/legs")
-    legs = spark.read.parquet(f"{out}/legs")
-    speeds = movement.leg_speeds(legs, "zero")
+    movement.day_leg_summary(movement.point_legs(local)).write.mode("overwrite").parquet(
+        f"{out}/day_moves")
+    days = spark.read.parquet(f"{out}/day_moves")
     answers = {
         "active_users": activity.top_active_users(local),
         "busy_weeks": activity.busy_weeks(local),
         "southernmost": extremes.southernmost_users(local),
         "altitude_spans": extremes.top_altitude_spans(local),
-        "farthest_day": movement.farthest_day(movement.daily_distance(legs)),
-        "total_distance": movement.total_distance(legs),
-        "fastest_day": movement.fastest_day(speeds),
+        "farthest_day": movement.farthest_day(days),
+        "total_distance": movement.total_distance(days),
+        "fastest_day": movement.fastest_day_of(days),
     }
     for name, df in answers.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")

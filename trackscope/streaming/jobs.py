@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trackscope.functions.timecols import epoch_seconds, week_index
+from trackscope.operators import movement
 from trackscope.operators.localize import localized_fixes
 from trackscope.operators.quality import classify_fixes
 from trackscope.plans.stores import key_bucket, merge_by_key, overwrite_partitions
 from trackscope.plans.workspace import checkpoint_root, path_exists
 from trackscope.sources.lines import PARSED_COLUMNS, classify_lines
-from trackscope.streaming.day_state import DAY_SCHEMA, day_trajectories
 
 LOCAL_STREAM_COLUMNS = ["user_id", "batch_id", "latitude", "longitude", "altitude", "ts_utc",
                         "local_date", "local_time", "received_at"]
@@ -232,13 +232,24 @@ def read_southernmost(spark: SparkSession, out: str) -> DataFrame:
 
 # Trajectories -------------------------------------------------------------------
 
-DAYS_SCHEMA = DAY_SCHEMA + ", local_month string"
+DAYS_SCHEMA = ("user_id bigint, local_date date, legs bigint, distance_km double, "
+               "top_speed_kmh double, top_speed_measured_kmh double, local_month string")
+POINTS_SCHEMA = ("user_id bigint, local_date date, ts_utc timestamp_ntz, latitude double, "
+                 "longitude double, copies bigint, epoch bigint")
 
 
 def trajectory_stream(spark: SparkSession, fixes: DataFrame, out: str) -> None:
     """Keep per user-day legs, km and top speeds in ``out/days`` and per-user top
-    speeds in ``out/users``, re-forming a day's legs whenever it receives fixes."""
-    days = day_trajectories(localized_fixes(fixes))
+    speeds in ``out/users``, re-forming a day's legs whenever it receives fixes.
+
+    The trajectory state is the point table ``out/points``: every micro-batch
+    adds its distinct fixes with copy counts as its own partition (replaying
+    the micro-batch overwrites the same partition).  The user-days a
+    micro-batch touched are then rebuilt from all their points received so
+    far, whatever order they arrived in, and merged by key.
+    """
+    local = localized_fixes(fixes).select("user_id", "local_date", "ts_utc", "latitude",
+                                          "longitude")
 
     def rollup(rows: DataFrame) -> DataFrame:
         best = rows.groupBy("user_id").agg(F.max(F.struct(
@@ -247,12 +258,26 @@ def trajectory_stream(spark: SparkSession, fixes: DataFrame, out: str) -> None:
                            F.date_from_unix_date(-F.col("best.neg_day")).alias("local_date"))
 
     def write(spark_: SparkSession, batch: DataFrame, epoch_id: int) -> None:
-        merge_by_key(spark_, batch.withColumn("local_month", _month()), f"{out}/days",
-                     ["user_id", "local_date"], "local_month")
-        _refresh(spark_, batch.select("user_id").distinct(), f"{out}/days", DAYS_SCHEMA,
+        new_points = movement.distinct_points(batch).withColumn("epoch", F.lit(epoch_id))
+        overwrite_partitions(new_points, f"{out}/points", "epoch")
+        written = (_read(spark_, f"{out}/points", POINTS_SCHEMA)
+                   .where(F.col("epoch") == epoch_id))
+        touched = written.select("user_id", "local_date").distinct()
+        # Distinct dates of one micro-batch are bounded by the calendar.
+        dates = [r.local_date for r in touched.select("local_date").distinct().collect()]
+        if not dates:
+            return
+        day_points = (_read(spark_, f"{out}/points", POINTS_SCHEMA)
+                      .where((F.col("epoch") <= epoch_id) & F.col("local_date").isin(dates))
+                      .join(touched, ["user_id", "local_date"], "left_semi")
+                      .groupBy("user_id", "local_date", "ts_utc", "latitude", "longitude")
+                      .agg(F.sum("copies").alias("copies")))
+        days = (movement.day_leg_summary(movement.legs_between_points(day_points))
+                .withColumn("local_month", _month()))
+        merge_by_key(spark_, days, f"{out}/days", ["user_id", "local_date"], "local_month")
+        _refresh(spark_, days.select("user_id").distinct(), f"{out}/days", DAYS_SCHEMA,
                  rollup, f"{out}/users", "user_id")
-    run_available(days.writeStream.outputMode("update").foreachBatch(_batch_sink(write)),
-                  f"{out}/checkpoint")
+    run_available(local.writeStream.foreachBatch(_batch_sink(write)), f"{out}/checkpoint")
 
 
 def read_daily_distance(spark: SparkSession, out: str) -> DataFrame:
