@@ -67,7 +67,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     def field(i: int) -> Column:
         return F.get(fields, i)
 
-    is_header = (F.size(fields) == len(HEADER)) & F.lit(True)
+    is_header = F.size(fields) == len(HEADER)
     for i, name in enumerate(HEADER):
         is_header = is_header & (F.lower(field(i)) == name.lower())
     user_id = _integer(field(0), "bigint")
