@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from trackscope.operators import movement
 from trackscope.operators.localize import localized_fixes

@@ -25,8 +25,14 @@ POINT_CSV_SCHEMA = T.StructType([
 
 
 def read_point_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A folder or file of point CSVs as raw fixes (``date_text``/``time_text`` kept as text)."""
-    df = spark.read.schema(POINT_CSV_SCHEMA).option("header", True).csv(path)
+    """A folder or file of point CSVs as raw fixes (``date_text``/``time_text`` kept as text).
+
+    Text fields are kept exactly as written, white space included, so the
+    time validity rules see what the device wrote.
+    """
+    df = (spark.read.schema(POINT_CSV_SCHEMA).option("header", True)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .csv(path))
     return df.select(
         F.col("UserID").alias("user_id"), F.col("Latitude").alias("latitude"),
         F.col("Longitude").alias("longitude"), F.col("AllZero").alias("all_zero"),
@@ -34,6 +40,30 @@ def read_point_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("Date").alias("date_text"), F.col("Time").alias("time_text"))
 
 
+def read_tracks(spark: SparkSession, path: str) -> DataFrame:
+    """Typed points of a point CSV folder: raw columns plus ``ts_utc``.
+
+    Rows whose date and time text is not a real UTC instant are kept with a
+    null ``ts_utc``; localizing drops them.  Nothing is deduplicated or
+    range-checked.
+    """
+    from trackscope.operators.localize import with_utc_instant
+
+    return with_utc_instant(read_point_csv(spark, path))
+
+
+def write_point_csv(raw: DataFrame, path: str) -> None:
+    """Write raw fixes as headered CSV in the eight-column layout, text kept as is."""
+    (raw.select(
+        F.col("user_id").alias("UserID"), F.col("latitude").alias("Latitude"),
+        F.col("longitude").alias("Longitude"), F.col("all_zero").alias("AllZero"),
+        F.col("altitude").alias("Altitude"), F.col("serial_day").alias("Timestamp"),
+        F.col("date_text").alias("Date"), F.col("time_text").alias("Time"))
+     .write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+
+
 def read_point_csv_columns(spark: SparkSession, path: str) -> DataFrame:
     """A folder of point CSVs with the original eight column names."""
     return spark.read.schema(POINT_CSV_SCHEMA).option("header", True).csv(path)
