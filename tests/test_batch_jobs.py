@@ -49,6 +49,8 @@ JOBS = {
     "late_upload_report": batch_sql.LATE_UPLOAD_REPORT_SQL,
     "client_quality_summary": batch_sql.CLIENT_QUALITY_SUMMARY_SQL,
     "user_upload_summary": batch_sql.USER_UPLOAD_SUMMARY_SQL,
+    "user_day_bounding_box": batch_sql.USER_DAY_BOUNDING_BOX_SQL,
+    "cell_stays": batch_sql.CELL_STAYS_SQL,
 }
 
 # Top-k results are compared in order; the rest as multisets.

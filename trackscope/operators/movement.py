@@ -269,3 +269,43 @@ def user_day_displacement(legs: DataFrame, radius_km: float = EARTH_RADIUS_KM) -
     return days.select(
         *DAY_KEY, "path_km", direct.alias("direct_km"),
         F.when(F.col("path_km") != 0, direct / F.col("path_km")).alias("straightness"))
+
+
+def day_bounding_box(local: DataFrame) -> DataFrame:
+    """Per user-day with a usable fix: latitude and longitude extent and fix count."""
+    usable = local.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return usable.groupBy(*DAY_KEY).agg(
+        F.min("latitude").alias("min_latitude"), F.max("latitude").alias("max_latitude"),
+        F.min("longitude").alias("min_longitude"), F.max("longitude").alias("max_longitude"),
+        F.count(F.lit(1)).alias("fixes"))
+
+
+def cell_stays(points: DataFrame, cell_deg: float = 0.001, min_stay_s: int = 1200) -> DataFrame:
+    """Stays: runs of consecutive fixes of a user-day inside one grid cell.
+
+    ``points`` comes from :func:`legs_between_points`.  Cells are
+    ``cell_deg`` degrees square, numbered ``floor(latitude / cell_deg)`` and
+    ``floor(longitude / cell_deg)``.  A visit starts at a day's first fix and
+    whenever a fix is in another cell than the fix before it; a visit lasting
+    at least ``min_stay_s`` seconds from its first to its last fix is a stay.
+    The visit numbering reuses the legs window's partitioning and order, so it
+    adds no shuffle.
+    """
+    def cell(col: str):
+        return F.floor(F.col(col) / cell_deg)
+
+    order = Window.partitionBy(*DAY_KEY).orderBy("ts_utc", "latitude", "longitude")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moved = (F.col("prev_ts_utc").isNull() | (cell("latitude") != cell("prev_latitude"))
+             | (cell("longitude") != cell("prev_longitude")))
+    visits = points.withColumn("visit", F.sum(moved.cast("int")).over(running))
+    stays = visits.groupBy(*DAY_KEY, "visit").agg(
+        F.first(cell("latitude")).alias("cell_lat"),
+        F.first(cell("longitude")).alias("cell_lon"),
+        F.min("ts_utc").alias("arrived_utc"), F.max("ts_utc").alias("left_utc"),
+        F.sum("copies").alias("fixes"))
+    stay_s = epoch_seconds(F.col("left_utc")) - epoch_seconds(F.col("arrived_utc"))
+    return (stays.withColumn("stay_s", stay_s).where(F.col("stay_s") >= min_stay_s)
+            .select(*DAY_KEY, F.col("cell_lat").cast("bigint").alias("cell_lat"),
+                    F.col("cell_lon").cast("bigint").alias("cell_lon"), "arrived_utc",
+                    "left_utc", "stay_s", "fixes"))

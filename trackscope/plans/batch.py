@@ -292,3 +292,16 @@ def user_upload_summary(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_gps_fixes(spark, folder)
     return quality.user_upload_summary(read_upload_batches(spark, folder), raw,
                                        localized_fixes(raw))
+
+
+# Places ---------------------------------------------------------------------
+
+def user_day_bounding_box(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user-day, the latitude and longitude extent of usable fixes."""
+    return movement.day_bounding_box(local_fixes(spark, folder))
+
+
+def cell_stays(spark: SparkSession, folder: str, cell_deg: float = 0.001,
+               min_stay_s: int = 1200) -> DataFrame:
+    """Stays of at least ``min_stay_s`` seconds in one ``cell_deg`` grid cell."""
+    return movement.cell_stays(point_legs_of(spark, folder), cell_deg, min_stay_s)

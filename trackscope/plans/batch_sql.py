@@ -352,3 +352,28 @@ FROM local"""
 INCREMENTAL_LOCALIZED_LOAD_SQL = LOCAL + """
 SELECT user_id, batch_id, latitude, longitude, altitude, ts_utc, local_date, local_time
 FROM local"""
+
+USER_DAY_BOUNDING_BOX_SQL = LOCAL + """
+SELECT user_id, local_date, min(latitude) AS min_latitude, max(latitude) AS max_latitude,
+       min(longitude) AS min_longitude, max(longitude) AS max_longitude, count(*) AS fixes
+FROM local WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY user_id, local_date"""
+
+CELL_STAYS_SQL = LOCAL + """
+, cells AS (SELECT user_id, local_date, ts_utc, latitude, longitude,
+                 CAST(floor(latitude / 0.001) AS BIGINT) AS cell_lat,
+                 CAST(floor(longitude / 0.001) AS BIGINT) AS cell_lon
+          FROM local WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN lag(cell_lat) OVER w IS NULL OR lag(cell_lat) OVER w <> cell_lat
+                      OR lag(cell_lon) OVER w <> cell_lon THEN 1 ELSE 0 END AS moved
+  FROM cells WINDOW w AS (PARTITION BY user_id, local_date ORDER BY ts_utc, latitude, longitude)),
+visits AS (
+  SELECT *, sum(moved) OVER (PARTITION BY user_id, local_date ORDER BY ts_utc, latitude,
+                             longitude ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+  FROM marked)
+SELECT user_id, local_date, any_value(cell_lat) AS cell_lat, any_value(cell_lon) AS cell_lon,
+       min(ts_utc) AS arrived_utc, max(ts_utc) AS left_utc,
+       date_diff('second', min(ts_utc), max(ts_utc)) AS stay_s, count(*) AS fixes
+FROM visits GROUP BY user_id, local_date, visit
+HAVING date_diff('second', min(ts_utc), max(ts_utc)) >= 1200"""
