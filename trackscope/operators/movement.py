@@ -280,7 +280,7 @@ def day_bounding_box(local: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("fixes"))
 
 
-def cell_stays(points: DataFrame, cell_deg: float = 0.001, min_stay_s: int = 1200) -> DataFrame:
+def cell_stays(points: DataFrame, cell_deg: float = 0.005, min_stay_s: int = 600) -> DataFrame:
     """Stays: runs of consecutive fixes of a user-day inside one grid cell.
 
     ``points`` comes from :func:`legs_between_points`.  Cells are

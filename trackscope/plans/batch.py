@@ -301,7 +301,7 @@ def user_day_bounding_box(spark: SparkSession, folder: str) -> DataFrame:
     return movement.day_bounding_box(local_fixes(spark, folder))
 
 
-def cell_stays(spark: SparkSession, folder: str, cell_deg: float = 0.001,
-               min_stay_s: int = 1200) -> DataFrame:
+def cell_stays(spark: SparkSession, folder: str, cell_deg: float = 0.005,
+               min_stay_s: int = 600) -> DataFrame:
     """Stays of at least ``min_stay_s`` seconds in one ``cell_deg`` grid cell."""
     return movement.cell_stays(point_legs_of(spark, folder), cell_deg, min_stay_s)

@@ -361,8 +361,8 @@ GROUP BY user_id, local_date"""
 
 CELL_STAYS_SQL = LOCAL + """
 , cells AS (SELECT user_id, local_date, ts_utc, latitude, longitude,
-                 CAST(floor(latitude / 0.001) AS BIGINT) AS cell_lat,
-                 CAST(floor(longitude / 0.001) AS BIGINT) AS cell_lon
+                 CAST(floor(latitude / 0.005) AS BIGINT) AS cell_lat,
+                 CAST(floor(longitude / 0.005) AS BIGINT) AS cell_lon
           FROM local WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
 marked AS (
   SELECT *, CASE WHEN lag(cell_lat) OVER w IS NULL OR lag(cell_lat) OVER w <> cell_lat
@@ -376,4 +376,4 @@ SELECT user_id, local_date, any_value(cell_lat) AS cell_lat, any_value(cell_lon)
        min(ts_utc) AS arrived_utc, max(ts_utc) AS left_utc,
        date_diff('second', min(ts_utc), max(ts_utc)) AS stay_s, count(*) AS fixes
 FROM visits GROUP BY user_id, local_date, visit
-HAVING date_diff('second', min(ts_utc), max(ts_utc)) >= 1200"""
+HAVING date_diff('second', min(ts_utc), max(ts_utc)) >= 600"""
