@@ -41,12 +41,12 @@ class IngestedLines:
 def ingest_lines(lines: DataFrame, path: str) -> IngestedLines:
     """Classify ``lines`` and write them to ``path`` partitioned by outcome.
 
-    Empty and header lines are skipped.  Rerunning over the same lines
-    replaces the table with the same content.
+    Empty and header lines are skipped.  ``path`` must not exist yet: the
+    table is written once and never replaces other data.
     """
     classified = classify_lines(lines).where(F.col("status") != "skip")
     (classified.select(*PARSED_COLUMNS, "line", "status")
-     .write.mode("overwrite").partitionBy("status").parquet(path))
+     .write.mode("errorifexists").partitionBy("status").parquet(path))
     return IngestedLines(path)
 
 

@@ -47,10 +47,13 @@ def _section(df: DataFrame, section: str, value: str, date: str | None = None,
 
 
 def report_from_local(spark: SparkSession, local: DataFrame, out: str) -> DataFrame:
-    """Write the seven answers for ``local`` fixes under ``out`` and return them together."""
-    local.write.mode("overwrite").parquet(f"{out}/localized_fixes")
+    """Write the seven answers for ``local`` fixes under ``out`` and return them together.
+
+    ``out`` must be a new folder; nothing already there is replaced.
+    """
+    local.write.mode("errorifexists").parquet(f"{out}/localized_fixes")
     local = spark.read.parquet(f"{out}/localized_fixes")
-    movement.day_leg_summary(movement.point_legs(local)).write.mode("overwrite").parquet(
+    movement.day_leg_summary(movement.point_legs(local)).write.mode("errorifexists").parquet(
         f"{out}/day_moves")
     days = spark.read.parquet(f"{out}/day_moves")
     answers = {
@@ -63,7 +66,7 @@ def report_from_local(spark: SparkSession, local: DataFrame, out: str) -> DataFr
         "fastest_day": movement.fastest_day_of(days),
     }
     for name, df in answers.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
     read = {name: spark.read.parquet(f"{out}/{name}") for name in answers}
     total = read["total_distance"].select(F.lit(None).cast("bigint").alias("user_id"), "total_km")
     fix_count = local.agg(F.count(F.lit(1)).alias("fixes")).select(

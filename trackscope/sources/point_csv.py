@@ -53,13 +53,16 @@ def read_tracks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_point_csv(raw: DataFrame, path: str) -> None:
-    """Write raw fixes as headered CSV in the eight-column layout, text kept as is."""
+    """Write raw fixes as headered CSV in the eight-column layout, text kept as is.
+
+    ``path`` must not exist yet.
+    """
     (raw.select(
         F.col("user_id").alias("UserID"), F.col("latitude").alias("Latitude"),
         F.col("longitude").alias("Longitude"), F.col("all_zero").alias("AllZero"),
         F.col("altitude").alias("Altitude"), F.col("serial_day").alias("Timestamp"),
         F.col("date_text").alias("Date"), F.col("time_text").alias("Time"))
-     .write.mode("overwrite").option("header", True)
+     .write.mode("errorifexists").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
@@ -74,11 +77,11 @@ def write_localized_csv(local: DataFrame, path: str) -> None:
 
     ``Timestamp`` becomes ``local_serial_day``, ``Date`` the local date and
     ``Time`` the local clock; nulls are written as empty fields.  Every file
-    starts with its own header line.
+    starts with its own header line.  ``path`` must not exist yet.
     """
     (local.select(
         F.col("user_id").alias("UserID"), F.col("latitude").alias("Latitude"),
         F.col("longitude").alias("Longitude"), F.col("all_zero").alias("AllZero"),
         F.col("altitude").alias("Altitude"), F.col("local_serial_day").alias("Timestamp"),
         F.col("local_date").cast("string").alias("Date"), F.col("local_time").alias("Time"))
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.mode("errorifexists").option("header", True).csv(path))
