@@ -69,8 +69,18 @@ def _batch_sink(fn: Callable[[SparkSession, DataFrame, int], None]):
 
 def _refresh(spark: SparkSession, touched: DataFrame, base_path: str, base_schema: str,
              rollup: Callable[[DataFrame], DataFrame], out_path: str, key: str) -> None:
-    """Recompute ``rollup`` over the base rows of the touched keys and merge it by ``key``."""
-    base = _read(spark, base_path, base_schema).join(touched, key, "left_semi")
+    """Recompute ``rollup`` over the base rows of the touched keys and merge it by ``key``.
+
+    The base table is partitioned by ``bucket`` = :func:`key_bucket` of
+    ``key``; only the buckets of touched keys are read (their list is bounded
+    by the bucket count).
+    """
+    touched = touched.withColumn("bucket", key_bucket(key))
+    buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+    if not buckets:
+        return
+    base = (_read(spark, base_path, base_schema).where(F.col("bucket").isin(buckets))
+            .join(touched, [key, "bucket"], "left_semi"))
     rows = rollup(base).withColumn("bucket", key_bucket(key))
     merge_by_key(spark, rows, out_path, [key], "bucket")
 
@@ -141,6 +151,7 @@ def watermarked_daily_counts_stream(spark: SparkSession, fixes: DataFrame, out:
 # Stateful counts --------------------------------------------------------------
 
 USER_DAY_SCHEMA = "user_id bigint, local_date date, fixes bigint, local_month string"
+USER_DAY_BUCKET_SCHEMA = "user_id bigint, local_date date, fixes bigint, bucket int"
 USER_WEEK_SCHEMA = "user_id bigint, week_index int, fixes bigint, bucket int"
 
 
@@ -172,10 +183,10 @@ def active_users_stream(spark: SparkSession, fixes: DataFrame, out: str,
             F.count(F.when(F.col("fixes") >= min_points, True)).alias("active_days"))
 
     def write(spark_: SparkSession, batch: DataFrame, epoch_id: int) -> None:
-        merge_by_key(spark_, batch.withColumn("local_month", _month()), f"{out}/user_days",
-                     ["user_id", "local_date"], "local_month")
+        merge_by_key(spark_, batch.withColumn("bucket", key_bucket("user_id")),
+                     f"{out}/user_days", ["user_id", "local_date"], "bucket")
         _refresh(spark_, batch.select("user_id").distinct(), f"{out}/user_days",
-                 USER_DAY_SCHEMA, rollup, f"{out}/users", "user_id")
+                 USER_DAY_BUCKET_SCHEMA, rollup, f"{out}/users", "user_id")
     run_available(_user_day_count_stream(fixes).writeStream.outputMode("update")
                   .foreachBatch(_batch_sink(write)), f"{out}/checkpoint")
 
@@ -233,7 +244,7 @@ def read_southernmost(spark: SparkSession, out: str) -> DataFrame:
 # Trajectories -------------------------------------------------------------------
 
 DAYS_SCHEMA = ("user_id bigint, local_date date, legs bigint, distance_km double, "
-               "top_speed_kmh double, top_speed_measured_kmh double, local_month string")
+               "top_speed_kmh double, top_speed_measured_kmh double, bucket int")
 POINTS_SCHEMA = ("user_id bigint, local_date date, ts_utc timestamp_ntz, latitude double, "
                  "longitude double, copies bigint, epoch bigint")
 
@@ -258,7 +269,8 @@ def trajectory_stream(spark: SparkSession, fixes: DataFrame, out: str) -> None:
                            F.date_from_unix_date(-F.col("best.neg_day")).alias("local_date"))
 
     def write(spark_: SparkSession, batch: DataFrame, epoch_id: int) -> None:
-        new_points = movement.distinct_points(batch).withColumn("epoch", F.lit(epoch_id))
+        new_points = (movement.distinct_points(batch).withColumn("epoch", F.lit(epoch_id))
+                      .sortWithinPartitions("local_date", "user_id"))
         overwrite_partitions(new_points, f"{out}/points", "epoch")
         written = (_read(spark_, f"{out}/points", POINTS_SCHEMA)
                    .where(F.col("epoch") == epoch_id))
@@ -273,8 +285,8 @@ def trajectory_stream(spark: SparkSession, fixes: DataFrame, out: str) -> None:
                       .groupBy("user_id", "local_date", "ts_utc", "latitude", "longitude")
                       .agg(F.sum("copies").alias("copies")))
         days = (movement.day_leg_summary(movement.legs_between_points(day_points))
-                .withColumn("local_month", _month()))
-        merge_by_key(spark_, days, f"{out}/days", ["user_id", "local_date"], "local_month")
+                .withColumn("bucket", key_bucket("user_id")))
+        merge_by_key(spark_, days, f"{out}/days", ["user_id", "local_date"], "bucket")
         _refresh(spark_, days.select("user_id").distinct(), f"{out}/days", DAYS_SCHEMA,
                  rollup, f"{out}/users", "user_id")
     run_available(local.writeStream.foreachBatch(_batch_sink(write)), f"{out}/checkpoint")
