@@ -14,7 +14,7 @@ GOOD = "7,39.990411,116.309895,0,576.9,40439.08820601848,2010-09-18,02:07:01"
 # Made-up lines covering each rule; none comes from a real upload.
 LINES = [
     ("a.csv", 1, "UserID,Latitude,Longitude,AllZero,Altitude,Timestamp,Date,Time", "skip"),
-    ("b.csv", 1, "﻿UserID,Latitude,Longitude,AllZero,Altitude,Timestamp,Date,Time", "skip"),
+    ("b.csv", 1, "\ufeffUserID,Latitude,Longitude,AllZero,Altitude,Timestamp,Date,Time", "skip"),
     ("c.csv", 1, "userid, latitude, longitude, allzero, altitude, timestamp, date, time", "skip"),
     ("a.csv", 2, "", "skip"),
     ("a.csv", 3, GOOD, "good"),
