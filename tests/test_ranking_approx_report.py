@@ -95,3 +95,16 @@ def test_report_sections_match_jobs(spark):
         (r.user_id, r.local_date) for r in batch.fastest_day(spark, folder).collect())
     total = batch.total_distance(spark, folder).first().total_km
     assert section("total_distance")[0][2] == pytest.approx(total, rel=1e-12)
+
+
+def test_global_row_number_restarts_per_group(spark):
+    rng = random.Random(5)
+    data = [(i, rng.randint(0, 2), rng.random()) for i in range(400)]
+    df = spark.createDataFrame(data, "id bigint, g int, x double")
+    got = {r.id: r.rank for r in global_row_number(
+        df, [F.asc("g"), F.desc("x"), F.asc("id")], "rank", 5, restart_by="g").collect()}
+    expected = {}
+    for g in range(3):
+        rows = sorted((r for r in data if r[1] == g), key=lambda r: (-r[2], r[0]))
+        expected.update({r[0]: i + 1 for i, r in enumerate(rows)})
+    assert got == expected

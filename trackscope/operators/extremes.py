@@ -68,26 +68,39 @@ def top_altitude_spans(local: DataFrame, k: int = 5) -> DataFrame:
 def user_rankings(local: DataFrame, min_points: int = 5) -> DataFrame:
     """Every user ranked 1..n by active days, southernmost latitude and altitude range.
 
-    Ranks have no gaps and no ties (ties go to the smaller user id).  Each rank
-    is computed with :func:`global_row_number`, so no single task sees all users.
+    Ranks have no gaps and no ties (ties go to the smaller user id); missing
+    latitudes and spans rank last.  The per-user table is computed once and
+    exploded into three keyed rows per user, ``(kind, missing, value)`` with
+    every ordering written ascending, so a single :func:`global_row_number`
+    pass ranks all three without any task seeing every user.
     """
     per_day = local.groupBy(*DAY_KEY).agg(
         F.count(F.lit(1)).alias("fixes"),
         F.min("latitude").alias("day_min_lat"),
         (F.max("altitude") - F.min("altitude")).alias("span_ft"))
-    per_user = (per_day.groupBy("user_id").agg(
-                    F.count(F.when(F.col("fixes") >= min_points, True)).alias("active_days"),
-                    F.min("day_min_lat").alias("min_latitude"),
-                    (F.max("span_ft") * F.lit(FEET_TO_METRES)).alias("max_span_m")))
+    per_user = per_day.groupBy("user_id").agg(
+        F.count(F.when(F.col("fixes") >= min_points, True)).alias("active_days"),
+        F.min("day_min_lat").alias("min_latitude"),
+        (F.max("span_ft") * F.lit(FEET_TO_METRES)).alias("max_span_m"))
+
+    def key(kind: int, missing, value):
+        return F.struct(F.lit(kind).alias("kind"), missing.alias("missing"),
+                        value.cast("double").alias("value"))
+
+    keys = F.array(
+        key(0, F.lit(False), -F.col("active_days")),
+        key(1, F.col("min_latitude").isNull(), F.col("min_latitude")),
+        key(2, F.col("max_span_m").isNull(), -F.col("max_span_m")))
+    long = per_user.select("user_id", "active_days", "min_latitude", "max_span_m",
+                           F.explode(keys).alias("k")).select("*", "k.*").drop("k")
     ranked = global_row_number(
-        per_user, [F.desc("active_days"), F.asc("user_id")], "active_rank")
-    south = global_row_number(
-        per_user.select("user_id", "min_latitude"),
-        [F.asc_nulls_last("min_latitude"), F.asc("user_id")], "south_rank")
-    span = global_row_number(
-        per_user.select("user_id", "max_span_m"),
-        [F.desc_nulls_last("max_span_m"), F.asc("user_id")], "span_rank")
-    return (ranked.select("user_id", "active_days", "active_rank")
-            .join(south, "user_id").join(span, "user_id")
-            .select("user_id", "active_days", "active_rank", "min_latitude", "south_rank",
-                    "max_span_m", "span_rank"))
+        long, [F.asc("kind"), F.asc("missing"), F.asc("value"), F.asc("user_id")], "rank",
+        restart_by="kind")
+
+    def rank_of(kind: int, name: str):
+        return F.max(F.when(F.col("kind") == kind, F.col("rank"))).alias(name)
+
+    return ranked.groupBy("user_id").agg(
+        F.first("active_days").alias("active_days"), rank_of(0, "active_rank"),
+        F.first("min_latitude").alias("min_latitude"), rank_of(1, "south_rank"),
+        F.first("max_span_m").alias("max_span_m"), rank_of(2, "span_rank"))

@@ -15,20 +15,27 @@ from pyspark.sql import Window
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str,
-                      num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 1..n following ``order``, which must be a total order."""
+                      num_partitions: int | None = None,
+                      restart_by: str | None = None) -> DataFrame:
+    """Add ``name``: 1..n following ``order``, which must be a total order.
+
+    With ``restart_by``, numbering restarts at 1 for every value of that
+    column, which must lead ``order`` and take few distinct values: the offset
+    table then has one row per range partition and value.
+    """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = [restart_by] if restart_by else []
     ranged = (df.repartitionByRange(parts, *order)
               .withColumn("_range", F.spark_partition_id()))
     within = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+        "_local", F.row_number().over(Window.partitionBy("_range", *groups).orderBy(*order)))
+    sizes = ranged.groupBy("_range", *groups).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range")
+        "_range", *groups,
+        (F.sum("_n").over(Window.partitionBy(*groups).orderBy("_range")
                           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("_n")).alias("_offset"))
-    return (within.join(F.broadcast(offsets), "_range")
+    return (within.join(F.broadcast(offsets), ["_range", *groups])
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_range", "_local", "_offset"))
