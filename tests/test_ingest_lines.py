@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import data_dir
 from trackscope.plans import ingest, ingest_sql
-from trackscope.sources.lines import bad_lines, classify_lines, parsed_fixes
+from trackscope.sources.lines import classify_lines
 
 GOOD = "7,39.990411,116.309895,0,576.9,40439.08820601848,2010-09-18,02:07:01"
 
@@ -44,11 +44,11 @@ def test_classify_lines_rules(spark):
 
 def test_good_line_values(spark):
     df = spark.createDataFrame([r[:3] for r in LINES], "file_name string, line_no int, line string")
-    classified = classify_lines(df)
-    fixes = {r.line_no: r for r in parsed_fixes(classified).collect()}
+    classified = classify_lines(df).collect()
+    fixes = {r.line_no: r for r in classified if r.status == "good"}
     assert fixes[9].altitude == 576.9 and fixes[10].user_id == 7
     assert str(fixes[3].ts_utc) == "2010-09-18 02:07:01"
-    assert {r.reason for r in bad_lines(classified).collect()} == {
+    assert {r.status for r in classified} - {"good", "skip"} == {
         "field_count", "bad_number", "bad_time", "out_of_range"}
 
 

@@ -34,17 +34,20 @@ class IngestedLines:
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """Lines that failed to parse, with the first reason."""
-        return (spark.read.parquet(self.path).where(F.col("status") != "good")
+        return (spark.read.parquet(self.path).where(~F.col("status").isin("good", "skip"))
                 .select("file_name", "line_no", "line", F.col("status").alias("reason")))
 
 
 def ingest_lines(lines: DataFrame, path: str) -> IngestedLines:
     """Classify ``lines`` and write them to ``path`` partitioned by outcome.
 
-    Empty and header lines are skipped.  ``path`` must not exist yet: the
-    table is written once and never replaces other data.
+    Empty and header lines land in the ``skip`` partition, which neither the
+    fixes nor the quarantine read; filtering them out before the write would
+    make the optimizer inline every parsing stage into that filter.  ``path``
+    must not exist yet: the table is written once and never replaces other
+    data.
     """
-    classified = classify_lines(lines).where(F.col("status") != "skip")
+    classified = classify_lines(lines)
     (classified.select(*PARSED_COLUMNS, "line", "status")
      .write.mode("errorifexists").partitionBy("status").parquet(path))
     return IngestedLines(path)

@@ -32,14 +32,12 @@ def clean_line(line: Column) -> Column:
     return F.when(no_cr.startswith(_BOM), no_cr.substr(F.lit(2), F.length(no_cr))).otherwise(no_cr)
 
 
-def split_fields(text: Column) -> Column:
-    """Comma-separated fields, each trimmed and stripped of wrapping double quotes."""
-    def tidy(field: Column) -> Column:
-        trimmed = F.trim(field)
-        quoted = trimmed.startswith('"') & trimmed.endswith('"') & (F.length(trimmed) >= 2)
-        return F.when(quoted, F.trim(trimmed.substr(F.lit(2), F.length(trimmed) - 2))) \
-            .otherwise(trimmed)
-    return F.transform(F.split(text, ",", -1), tidy)
+def tidy_field(field: Column) -> Column:
+    """A field trimmed of spaces and stripped of wrapping double quotes."""
+    trimmed = F.trim(field)
+    quoted = trimmed.startswith('"') & trimmed.endswith('"') & (F.length(trimmed) >= 2)
+    return F.when(quoted, F.trim(trimmed.substr(F.lit(2), F.length(trimmed) - 2))) \
+        .otherwise(trimmed)
 
 
 def _integer(field: Column, type_name: str) -> Column:
@@ -60,45 +58,37 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     'bad_time' (not a real UTC ``yyyy-MM-dd`` date and ``HH:mm:ss`` time) or
     'out_of_range' (latitude outside [-90, 90] or longitude outside
     [-180, 180]).
-    """
-    text = clean_line(F.col("line"))
-    fields = split_fields(text)
-
-    def field(i: int) -> Column:
-        return F.get(fields, i)
 
-    is_header = F.size(fields) == len(HEADER)
+    The work runs in stages (clean, split, tidy, type, judge) so that each
+    value is computed once per line: the optimizer does not inline an
+    expression that a later stage uses several times.
+    """
+    keep = ["file_name", "line_no", "line"]
+    cleaned = lines.select(*keep, clean_line(F.col("line")).alias("_text"))
+    split = cleaned.select(*keep, "_text", F.split("_text", ",", -1).alias("_parts"))
+    tidy = split.select(
+        *keep, "_text", F.size("_parts").alias("_n"),
+        *[tidy_field(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(len(HEADER))])
+    f = [F.col(f"_f{i}") for i in range(len(HEADER))]
+    is_header = F.col("_n") == len(HEADER)
     for i, name in enumerate(HEADER):
-        is_header = is_header & (F.lower(field(i)) == name.lower())
-    user_id = _integer(field(0), "bigint")
-    latitude = _finite(field(1))
-    longitude = _finite(field(2))
-    all_zero = _integer(field(3), "int")
-    altitude = _finite(field(4))
-    serial_day = _finite(field(5))
-    ts_utc = parse_utc_instant(field(6), field(7))
-    numbers_ok = (user_id.isNotNull() & latitude.isNotNull() & longitude.isNotNull()
-                  & all_zero.isNotNull() & altitude.isNotNull() & serial_day.isNotNull())
-    in_range = latitude.between(-90.0, 90.0) & longitude.between(-180.0, 180.0)
-    status = (F.when((text == "") | is_header, F.lit("skip"))
-              .when(F.size(fields) != len(HEADER), F.lit("field_count"))
+        is_header = is_header & (F.lower(f[i]) == name.lower())
+    typed = tidy.select(
+        *keep, "_text", "_n", is_header.alias("_header"),
+        _integer(f[0], "bigint").alias("user_id"), _finite(f[1]).alias("latitude"),
+        _finite(f[2]).alias("longitude"), _integer(f[3], "int").alias("all_zero"),
+        _finite(f[4]).alias("altitude"), _finite(f[5]).alias("serial_day"),
+        parse_utc_instant(f[6], f[7]).alias("ts_utc"))
+    numbers_ok = (F.col("user_id").isNotNull() & F.col("latitude").isNotNull()
+                  & F.col("longitude").isNotNull() & F.col("all_zero").isNotNull()
+                  & F.col("altitude").isNotNull() & F.col("serial_day").isNotNull())
+    in_range = (F.col("latitude").between(-90.0, 90.0)
+                & F.col("longitude").between(-180.0, 180.0))
+    status = (F.when((F.col("_text") == "") | F.col("_header"), F.lit("skip"))
+              .when(F.col("_n") != len(HEADER), F.lit("field_count"))
               .when(~numbers_ok, F.lit("bad_number"))
-              .when(ts_utc.isNull(), F.lit("bad_time"))
+              .when(F.col("ts_utc").isNull(), F.lit("bad_time"))
               .when(~in_range, F.lit("out_of_range"))
               .otherwise(F.lit("good")))
-    return lines.select(
-        "file_name", "line_no", "line", status.alias("status"),
-        user_id.alias("user_id"), latitude.alias("latitude"), longitude.alias("longitude"),
-        all_zero.alias("all_zero"), altitude.alias("altitude"),
-        serial_day.alias("serial_day"), ts_utc.alias("ts_utc"))
-
-
-def parsed_fixes(classified: DataFrame) -> DataFrame:
-    """Typed fixes of the good lines, repeated lines kept."""
-    return classified.where(F.col("status") == "good").select(*PARSED_COLUMNS)
-
-
-def bad_lines(classified: DataFrame) -> DataFrame:
-    """Lines that are neither empty, a header nor good, with the first reason."""
-    return (classified.where(~F.col("status").isin("good", "skip"))
-            .select("file_name", "line_no", "line", F.col("status").alias("reason")))
+    return typed.select(*keep, status.alias("status"), "user_id", "latitude", "longitude",
+                        "all_zero", "altitude", "serial_day", "ts_utc")

@@ -122,8 +122,7 @@ def quarantine_stream(spark: SparkSession, fixes: DataFrame, out: str) -> None:
 def ingest_lines_stream(spark: SparkSession, lines: DataFrame, out: str) -> None:
     """Parse raw lines as they arrive into ``out/parsed`` (good and quarantined lines)."""
     def write(spark_: SparkSession, batch: DataFrame, epoch_id: int) -> None:
-        classified = (classify_lines(batch).where(F.col("status") != "skip")
-                      .select(*PARSED_COLUMNS, "line", "status")
+        classified = (classify_lines(batch).select(*PARSED_COLUMNS, "line", "status")
                       .withColumn("epoch", F.lit(epoch_id)))
         overwrite_partitions(classified, f"{out}/parsed", "epoch", "status")
     run_available(lines.writeStream.foreachBatch(_batch_sink(write)), f"{out}/checkpoint")
@@ -314,5 +313,5 @@ def read_parsed_fixes(spark: SparkSession, out: str) -> DataFrame:
 
 def read_quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
     """Lines quarantined by :func:`ingest_lines_stream`, with the first reason."""
-    return (spark.read.parquet(f"{out}/parsed").where(F.col("status") != "good")
+    return (spark.read.parquet(f"{out}/parsed").where(~F.col("status").isin("good", "skip"))
             .select("file_name", "line_no", "line", F.col("status").alias("reason")))
