@@ -1,12 +1,15 @@
 """Trajectories: legs between consecutive fixes, distances and speeds.
 
-A trajectory is one user's fixes on one local date in time order.  Legs come
-from a single window partitioned by ``(user_id, local_date)``: a partition
-holds at most one day of one user, so even the heaviest user is spread over
-as many tasks as it has days.  Every later aggregate keys on the same columns
-first, which lets Spark reuse the window's shuffle, and per-user answers are
-struct-valued max/min aggregates that combine map-side before the per-user
-shuffle.
+A trajectory is one user's fixes on one local date in time order.  Identical
+fixes are first collapsed into distinct points with a copy count (a hash
+aggregate that combines map-side), then a single window partitioned by
+``(user_id, local_date)`` pairs consecutive points: a partition holds at most
+one day of one user, so even the heaviest user is spread over as many tasks
+as it has days, and a group of repeated rows never travels as rows.  Daily
+aggregates key on the same columns, which lets Spark reuse the window's
+shuffle; per-user answers are struct-valued max/min aggregates over per-day
+rows.  Only the row-level leg listing regenerates the zero-length legs
+between copies, in bounded chunks spread over tasks.
 """
 
 from __future__ import annotations
