@@ -36,7 +36,7 @@ def _finite(text: str):
     return value if math.isfinite(value) else None
 
 
-def reference(line: str):
+def expected_outcome(line: str):
     """(status, parsed values) following the documented rules."""
     if line.endswith("\r"):
         line = line[:-1]
@@ -92,7 +92,7 @@ def _fuzz_line(rng: random.Random) -> str:
     return line
 
 
-def test_parser_matches_reference_rules(spark):
+def test_parser_matches_stated_rules(spark):
     rng = random.Random(2024)
     lines = [_fuzz_line(rng) for _ in range(3000)]
     # Bias towards good lines so the value checks see many of them.
@@ -105,7 +105,7 @@ def test_parser_matches_reference_rules(spark):
     got = {r.line_no: r for r in classify_lines(df).collect()}
     statuses = set()
     for i, line in enumerate(lines):
-        status, values = reference(line)
+        status, values = expected_outcome(line)
         statuses.add(status)
         row = got[i]
         assert row.status == status, (line, row.status, status)

@@ -15,7 +15,7 @@ from trackscope.sources.tables import GPS_FIXES_SCHEMA
 
 D = dt.date
 
-# Twelve fixes (UTC): midnight and New Year crossings, ties, zero duration.
+# Twelve made-up fixes (UTC): midnight and New Year crossings, ties, zero duration.
 EDGE = [
     (1, 1, 0.0, 0.0, 100.0, "2009-07-06 01:00:00"),
     (2, 1, 1.0, 0.0, 400.0, "2009-07-06 02:00:00"),

@@ -20,7 +20,7 @@ def fix(user, lat, lon, date, time, batch, arrived):
             dt.datetime(2010, 1, arrived, tzinfo=UTC))
 
 
-# A day whose middle fix arrives in a later file, plus a repeat and a bad time.
+# Made-up fixes: a day whose middle fix arrives in a later file, a repeat and a bad time.
 FIRST = [fix(1, 0.0, 0.0, "2009-07-06", "01:00:00", 1, 1),
          fix(1, 2.0, 0.0, "2009-07-06", "03:00:00", 1, 1),
          fix(2, 5.0, 5.0, "2009-07-06", "01:00:00", 2, 1),

@@ -179,7 +179,8 @@ def leg_speeds(legs: DataFrame, first_leg: str = "zero") -> DataFrame:
     """Add ``speed_kmh`` to legs.
 
     ``first_leg="zero"`` gives the first leg of every user-day a speed of 0,
-    as the original report did; ``"measured"`` measures it like any other leg.
+    the report's long-standing convention; ``"measured"`` measures it like
+    any other leg.
     A zero-duration leg always has speed 0 and still counts as distance.
     """
     if first_leg not in FIRST_LEG_MODES:

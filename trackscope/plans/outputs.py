@@ -19,7 +19,7 @@ FILES_PER_DAY = 16
 
 
 def export_localized_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write localized fixes as headered CSV in the original layout and read them back."""
+    """Write localized fixes as headered CSV in the eight-column point-file layout and read them back."""
     out = path or new_run_dir(spark, "export_localized_csv")
     write_localized_csv(local_fixes(spark, folder), out)
     return read_point_csv_columns(spark, out)

@@ -59,7 +59,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     'out_of_range' (latitude outside [-90, 90] or longitude outside
     [-180, 180]).
 
-    The work runs in stages (clean, split, tidy, type, judge) so that each
+    The work runs in stages (clean, split, tidy, type, classify) so that each
     value is computed once per line: the optimizer does not inline an
     expression that a later stage uses several times.
     """

@@ -68,7 +68,7 @@ def write_point_csv(raw: DataFrame, path: str) -> None:
 
 
 def read_point_csv_columns(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of point CSVs with the original eight column names."""
+    """A folder of point CSVs with the eight point-file column names."""
     return spark.read.schema(POINT_CSV_SCHEMA).option("header", True).csv(path)
 
 
