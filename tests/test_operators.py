@@ -278,3 +278,22 @@ def test_legs_with_hot_copy_groups_match_brute_force(spark, monkeypatch):
                  for r in movement.trajectory_legs(local).collect())
     days = [(r.user_id, r.local_date, r.ts_utc, r.latitude, r.longitude) for r in local.collect()]
     assert got == _brute_force_legs(days)
+
+
+@pytest.mark.parametrize("job", ["daily_distance", "fastest_day", "farthest_day_with_distance",
+                                 "user_rankings", "top_active_users", "southernmost_users",
+                                 "local_hour_profile", "user_total_distance"])
+def test_jobs_scan_their_input_once(spark, job):
+    import os
+
+    from trackscope.plans import batch
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    df = getattr(batch, job)(spark, folder)
+    df.collect()
+    # After execution the adaptive plan is final and shows reused exchanges.
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    scans = plan.count("FileScan parquet")
+    assert scans == 1, plan
+    assert "EvalPython" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "CartesianProduct" not in plan
