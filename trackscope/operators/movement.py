@@ -21,6 +21,7 @@ from pyspark.sql import Window
 from trackscope.functions.geo import EARTH_RADIUS_KM, haversine_km
 from trackscope.functions.timecols import epoch_seconds
 from trackscope.operators.activity import DAY_KEY
+from trackscope.operators.ranking import shuffle_partitions
 
 LEG_COLUMNS = [
     "user_id", "local_date", "leg_index", "ts_utc", "latitude", "longitude",
@@ -105,8 +106,7 @@ def _copy_legs(points: DataFrame) -> DataFrame:
     tasks by a shuffle of the (few) chunk rows, and only then expanded, so no
     task generates more than one chunk's worth of a hot group.
     """
-    spark = points.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(points.sparkSession)
     repeated = points.where(F.col("copies") > 1)
     chunks = repeated.select(
         *DAY_KEY, "ts_utc", "latitude", "longitude", "position", "copies",

@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 
+def shuffle_partitions(spark) -> int:
+    """The session's shuffle partition count, or its default parallelism if unset."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(value) if value and value.isdigit() else spark.sparkContext.defaultParallelism
+
+
 def global_row_number(df: DataFrame, order: list[Column], name: str,
                       num_partitions: int | None = None,
                       restart_by: str | None = None) -> DataFrame:
@@ -24,7 +30,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str,
     table then has one row per range partition and value.
     """
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or shuffle_partitions(spark)
     groups = [restart_by] if restart_by else []
     ranged = (df.repartitionByRange(parts, *order)
               .withColumn("_range", F.spark_partition_id()))
