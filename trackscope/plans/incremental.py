@@ -38,7 +38,8 @@ STORE_COLUMNS = ["user_id", "batch_id", "latitude", "longitude", "altitude", "ts
 
 DEFAULT_BATCHES_PER_LOAD = 1000
 
-PLAN_SCHEMA = "batch_id bigint, received_at timestamp, load_id int"
+PLAN_SCHEMA = ("batch_id bigint, received_at timestamp, last_received_at timestamp, "
+               "load_id int")
 DAILY_SCHEMA = "user_id bigint, local_date date, distance_km double, local_month string"
 
 
@@ -102,14 +103,15 @@ def localized_store_schema() -> T.StructType:
 def plan_new_batches(spark: SparkSession, raw: DataFrame, store: FixStore,
                      batches_per_load: int) -> None:
     """Assign every batch that no load holds yet to a new load, in arrival order."""
-    arrivals = raw.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
+    arrivals = raw.groupBy("batch_id").agg(F.min("received_at").alias("received_at"),
+                                           F.max("received_at").alias("last_received_at"))
     planned = store.planned_loads(spark)
     if planned:
         arrivals = arrivals.join(store.plan(spark).select("batch_id"), "batch_id", "left_anti")
     first_new = (max(planned) + 1) if planned else 0
     numbered = global_row_number(arrivals, [F.asc("received_at"), F.asc("batch_id")], "n")
     plan = numbered.select(
-        "batch_id", "received_at",
+        "batch_id", "received_at", "last_received_at",
         (F.lit(first_new) + F.floor((F.col("n") - 1) / batches_per_load)).cast("int")
         .alias("load_id"))
     overwrite_partitions(plan, store.plan_path, "load_id")
@@ -133,9 +135,16 @@ def run_loads(spark: SparkSession, raw: DataFrame, store: FixStore,
     for load_id in todo:
         if max_loads is not None and done >= max_loads:
             break
-        batch_ids = store.plan(spark).where(F.col("load_id") == load_id).select("batch_id")
-        # A load holds at most batches_per_load batch ids, so broadcasting them is bounded.
-        rows = raw.join(F.broadcast(batch_ids), "batch_id", "left_semi")
+        planned = store.plan(spark).where(F.col("load_id") == load_id)
+        first, last = planned.agg(F.unix_micros(F.min("received_at")),
+                                  F.unix_micros(F.max("last_received_at"))).first()
+        # A load holds at most batches_per_load batch ids, so broadcasting them is
+        # bounded; the arrival-time range is pushed into the scan, so a load only
+        # reads the row groups that arrived in its window.
+        window = F.col("received_at").between(F.timestamp_micros(F.lit(first)),
+                                              F.timestamp_micros(F.lit(last)))
+        rows = (raw.where(window)
+                .join(F.broadcast(planned.select("batch_id")), "batch_id", "left_semi"))
         local = (localized_fixes(rows).select(*STORE_COLUMNS)
                  .withColumn("load_id", F.lit(load_id))
                  .sortWithinPartitions("local_date", "user_id", "ts_utc"))
