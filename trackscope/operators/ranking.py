@@ -3,7 +3,8 @@
 ``row_number()`` over a window with no partition key makes Spark move the
 whole input into a single partition.  ``global_row_number`` range-partitions
 the rows instead, numbers them inside each range, and adds the number of rows
-in all earlier ranges.  The offset table has one row per range partition, so
+in all earlier ranges.  It runs one job when called: the range-tagged rows
+are checkpointed so that numbering and offsets agree.  The offset table has one row per range partition, so
 broadcasting it is bounded by the partition count, not by the data.
 """
 
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from trackscope.plans.workspace import checkpoint_root
+
 
 def shuffle_partitions(spark) -> int:
     """The session's shuffle partition count, or its default parallelism if unset."""
@@ -32,8 +35,13 @@ def global_row_number(df: DataFrame, order: list[Column], name: str,
     spark = df.sparkSession
     parts = num_partitions or shuffle_partitions(spark)
     groups = [restart_by] if restart_by else []
+    # Range bounds are sampled per exchange, so the tagged rows are written
+    # once (a reliable checkpoint in the shared folder) and both the numbering
+    # and the offsets read the same partition ids, whatever the optimizer reuses.
+    checkpoint_root(spark)
     ranged = (df.repartitionByRange(parts, *order)
-              .withColumn("_range", F.spark_partition_id()))
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
     within = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range", *groups).orderBy(*order)))
     sizes = ranged.groupBy("_range", *groups).agg(F.count(F.lit(1)).alias("_n"))
