@@ -70,3 +70,38 @@ def test_counts_dedupe_and_quarantine_streams(spark, scratch_dir):
     bad = spark.read.parquet(f"{quarantine_out}/quarantine").collect()
     assert [(r.user_id, r.reason) for r in bad] == [(3, "bad_time")]
     assert spark.read.parquet(f"{quarantine_out}/clean").count() == 6
+
+
+def test_micro_batch_failing_midway_is_replayed_without_double_counting(spark, scratch_dir,
+                                                                       monkeypatch):
+    landing = f"{scratch_dir}/landing"
+    _land(spark, FIRST, landing)
+    _land(spark, SECOND, landing)
+    _land(spark, [fix(5, 1.0 + i / 100, 1.0, "2009-07-07", f"01:0{i}:00", 5, 3)
+                  for i in range(6)], landing)
+    real_merge = jobs.merge_by_key
+    calls = {"n": 0}
+
+    def failing_merge(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("made-up failure between two writes of a micro-batch")
+        return real_merge(*args, **kwargs)
+
+    for job, read, out in [
+        (jobs.trajectory_stream, jobs.read_daily_distance, f"{scratch_dir}/t"),
+        (jobs.active_users_stream, jobs.read_top_active_users, f"{scratch_dir}/a"),
+    ]:
+        calls["n"] = 0
+        monkeypatch.setattr(jobs, "merge_by_key", failing_merge)
+        with pytest.raises(Exception):
+            job(spark, read_fix_stream(spark, landing), out)
+        monkeypatch.setattr(jobs, "merge_by_key", real_merge)
+        job(spark, read_fix_stream(spark, landing), out)
+        job(spark, read_fix_stream(spark, landing), out)
+        clean = f"{out}-clean"
+        job(spark, read_fix_stream(spark, landing), clean)
+        assert sorted(tuple(r) for r in read(spark, out).collect()) == \
+            sorted(tuple(r) for r in read(spark, clean).collect())
+    counts = [tuple(r) for r in jobs.read_top_active_users(spark, f"{scratch_dir}/a").collect()]
+    assert counts == [(5, 1)]
