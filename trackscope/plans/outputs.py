@@ -13,6 +13,10 @@ from trackscope.sources.point_csv import read_point_csv_columns, write_localized
 PARTITIONED_COLUMNS = ["user_id", "latitude", "longitude", "altitude", "serial_day", "batch_id",
                        "ts_utc", "local_time", "local_date"]
 
+PARTITIONED_SCHEMA = ("user_id bigint, latitude double, longitude double, altitude double, "
+                      "serial_day double, batch_id bigint, ts_utc timestamp_ntz, "
+                      "local_time string, local_date date")
+
 # Upper bound on the tasks that write one local date, so a very busy day is
 # still written in parallel.
 FILES_PER_DAY = 16
@@ -43,4 +47,4 @@ def partitioned_fix_store(spark: SparkSession, folder: str, path: str | None = N
     """Write localized fixes partitioned by local date and read the store back."""
     out = path or new_run_dir(spark, "partitioned_fix_store")
     write_partitioned_fixes(local_fixes(spark, folder), out)
-    return spark.read.parquet(out).select(*PARTITIONED_COLUMNS)
+    return spark.read.schema(PARTITIONED_SCHEMA).parquet(out).select(*PARTITIONED_COLUMNS)
