@@ -3,6 +3,8 @@
 These use Spark's mergeable sketches (HyperLogLog++ and the Greenwald-Khanna
 percentile digest), which are partially aggregated per task, so a heavy user
 or a busy day costs one small sketch per task rather than all of its rows.
+Where a group's distinct values are bounded (a user's dates), an exact
+two-level count is cheaper than a sketch per group and is used instead.
 """
 
 from __future__ import annotations
@@ -26,10 +28,17 @@ def approx_daily_active_users(local: DataFrame, rsd: float = DISTINCT_RSD) -> Da
         F.approx_count_distinct("user_id", rsd).alias("users_approx"))
 
 
-def approx_active_days_per_user(local: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct local dates per user."""
-    return local.groupBy("user_id").agg(
-        F.approx_count_distinct("local_date", rsd).alias("days_approx"))
+def approx_active_days_per_user(local: DataFrame) -> DataFrame:
+    """Distinct local dates per user, counted exactly in two levels.
+
+    A HyperLogLog buffer costs about 12 KB per group at 1% error whatever the
+    group's size, which across many users outweighs the user-day rows of an
+    exact count: a user's distinct dates are bounded by the calendar.  The
+    first level is a hash aggregate with a map-side step, so a heavy user's
+    fixes collapse to one row per day and task before the shuffle.
+    """
+    return (local.groupBy("user_id", "local_date").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("days_approx")))
 
 
 def approx_leg_speed_quantiles(legs: DataFrame,
