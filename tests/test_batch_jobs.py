@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import data_dir
-from trackscope.plans import batch, batch_sql
+from trackscope.plans import batch, batch_sql, quarantine
 
 JOBS = {
     "localize_fixes": batch_sql.LOCALIZE_FIXES_SQL,
@@ -42,7 +42,6 @@ JOBS = {
     "weekly_user_summary": batch_sql.WEEKLY_USER_SUMMARY_SQL,
     "user_activity_profile": batch_sql.USER_ACTIVITY_PROFILE_SQL,
     "daily_global_totals": batch_sql.DAILY_GLOBAL_TOTALS_SQL,
-    "quarantine_bad_fixes": batch_sql.QUARANTINE_BAD_FIXES_SQL,
     "dedupe_fixes": batch_sql.DEDUPE_FIXES_SQL,
     "batch_reconciliation": batch_sql.BATCH_RECONCILIATION_SQL,
     "serial_time_mismatch": batch_sql.SERIAL_TIME_MISMATCH_SQL,
@@ -65,3 +64,19 @@ def test_job_matches_sql(spark, name, tables):
     actual = spark_rows(getattr(batch, name)(spark, folder))
     expected = duckdb_rows(folder, JOBS[name])
     assert_same_rows(actual, expected, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_quarantine_and_usable_rows_partition_the_input(spark, tables, scratch_dir):
+    folder = data_dir(tables)
+    assert_same_rows(spark_rows(quarantine.quarantine_bad_fixes(spark, folder)),
+                     duckdb_rows(folder, batch_sql.QUARANTINE_BAD_FIXES_SQL))
+    from trackscope.sources.tables import read_gps_fixes
+
+    outcomes = quarantine.split_fixes(read_gps_fixes(spark, folder), f"{scratch_dir}/split")
+    usable = outcomes.usable(spark)
+    assert usable.columns == [f.name for f in read_gps_fixes(spark, folder).schema.fields]
+    expected_usable = duckdb_rows(folder, "SELECT * FROM gps_fixes EXCEPT ALL ("
+                                  "SELECT * EXCLUDE (reason) FROM ("
+                                  + batch_sql.QUARANTINE_BAD_FIXES_SQL + "))")
+    assert_same_rows(spark_rows(usable), expected_usable)

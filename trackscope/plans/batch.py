@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trackscope.functions.geo import EARTH_RADIUS_KM
 from trackscope.operators import activity, approx, extremes, movement, quality, summaries
 from trackscope.operators.localize import LOCALIZED_COLUMNS, localized_fixes
+from trackscope.plans.workspace import new_run_dir
 from trackscope.sources.tables import read_gps_fixes, read_upload_batches
 
 SPEED_COLUMNS = ["user_id", "local_date", "leg_index", "ts_utc", "distance_km",
@@ -48,9 +49,20 @@ def user_days(spark: SparkSession, folder: str) -> DataFrame:
 
 # Localization and counting -------------------------------------------------
 
-def localize_fixes(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid fixes shifted to fixed UTC+8 local time."""
-    return local_fixes(spark, folder).select(*LOCALIZED_COLUMNS)
+LOCALIZED_SCHEMA = ("user_id bigint, latitude double, longitude double, all_zero int, "
+                    "altitude double, serial_day double, batch_id bigint, "
+                    "received_at timestamp, ts_utc timestamp_ntz, local_date date, "
+                    "local_time string, local_serial_day double")
+
+
+def localize_fixes(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the valid fixes shifted to fixed UTC+8 local time and read the table back.
+
+    ``path`` (default: a new folder under the checkpoint root) must not exist yet.
+    """
+    out = path or new_run_dir(spark, "localize_fixes")
+    local_fixes(spark, folder).select(*LOCALIZED_COLUMNS).write.mode("errorifexists").parquet(out)
+    return spark.read.schema(LOCALIZED_SCHEMA).parquet(out)
 
 
 def user_day_point_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,11 +267,6 @@ def approx_heavy_users(spark: SparkSession, folder: str, share: float = 0.01) ->
 
 # Data quality -----------------------------------------------------------------
 
-def quarantine_bad_fixes(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw fixes no position analysis can use, with the first failing reason."""
-    return quality.quarantine_bad_fixes(read_gps_fixes(spark, folder))
-
-
 def dedupe_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """Raw fixes without exact repeats."""
     return quality.dedupe_fixes(read_gps_fixes(spark, folder))
