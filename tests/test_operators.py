@@ -282,7 +282,9 @@ def test_legs_with_hot_copy_groups_match_brute_force(spark, monkeypatch):
 
 @pytest.mark.parametrize("job", ["daily_distance", "fastest_day", "farthest_day_with_distance",
                                  "user_rankings", "top_active_users", "southernmost_users",
-                                 "local_hour_profile", "user_total_distance"])
+                                 "local_hour_profile", "user_total_distance",
+                                 "daily_user_summary", "user_activity_profile",
+                                 "weekly_user_summary", "daily_global_totals"])
 def test_jobs_scan_their_input_once(spark, job):
     import os
 

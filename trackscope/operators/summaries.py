@@ -1,62 +1,78 @@
 """Combined per-day, per-week and per-user summaries.
 
-Each summary is built from one user-day table: fix-level aggregates and
-leg-level aggregates are both grouped by ``(user_id, local_date)`` and joined
-on that key, so the join needs no extra shuffle beyond the ones that produced
-them.  Weekly and per-user rows are further aggregates of that table, which
-is at most one row per user and day however many fixes a day holds.
+Each summary is built from one user-day table computed in a single pass:
+fix statistics and legs come from the same distinct-point aggregate and the
+same user-day window.  Weekly and per-user rows are further aggregates of
+that table, which is at most one row per user and day however many fixes a
+day holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from trackscope.functions.geo import FEET_TO_METRES
-from trackscope.functions.timecols import week_index, week_start
+from pyspark.sql import Window
+
+from trackscope.functions.geo import EARTH_RADIUS_KM, FEET_TO_METRES, haversine_km
+from trackscope.functions.timecols import (
+    LOCAL_OFFSET_HOURS,
+    epoch_seconds,
+    local_clock_text,
+    shift_hours,
+    week_index,
+    week_start,
+)
 from trackscope.operators.activity import DAY_KEY
 
 
-def user_day_table(local: DataFrame, moves: DataFrame) -> DataFrame:
-    """One row per user-day with a valid fix.
+def user_day_table(local: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """One row per user-day with a valid fix, from a single pass over the fixes.
+
+    Columns: fixes, first_time, last_time, min_latitude, min_alt_ft,
+    max_alt_ft, and distance_km, legs and top_speed_kmh (first leg of the day
+    at speed 0), which are null when the day has no leg.
 
-    Columns: fixes, first_time, last_time, min_latitude, min_alt_ft, max_alt_ft,
-    distance_km and legs (null when the day has no leg), top_speed_kmh.
-    ``moves`` holds per-day leg rows (``movement.day_leg_summary``).  Every
-    aggregate is numeric, so both sides aggregate by hash with a map-side
-    partial step.
+    Fixes are collapsed into distinct points (copies counted, altitude range
+    kept) by a hash aggregate with a map-side step; points without both
+    coordinates stay in the table for the fix statistics.  One window per
+    user-day then pairs each point that has coordinates with the last earlier
+    point that has them, so fix statistics and legs come from one scan and one
+    shuffle.
     """
-    second = clock_seconds(F.col("local_time"))
-    fixes = local.groupBy(*DAY_KEY).agg(
-        F.count(F.lit(1)).alias("fixes"),
-        F.min(second).alias("first_second"),
-        F.max(second).alias("last_second"),
+    points = local.groupBy(*DAY_KEY, "ts_utc", "latitude", "longitude").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("altitude").alias("min_alt"), F.max("altitude").alias("max_alt"))
+    placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    order = Window.partitionBy(*DAY_KEY).orderBy("ts_utc", "latitude", "longitude")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.last(F.when(placed, F.struct("ts_utc", "latitude", "longitude")),
+                  ignorenulls=True).over(earlier)
+    paired = points.select(
+        "*", placed.alias("placed"), prev.alias("prev"),
+        F.coalesce(F.sum(F.when(placed, F.col("copies"))).over(earlier), F.lit(0))
+        .alias("position"))
+    leg = F.col("placed") & F.col("prev").isNotNull()
+    km = F.when(leg, haversine_km(F.col("prev.latitude"), F.col("prev.longitude"),
+                                  F.col("latitude"), F.col("longitude"), radius_km))
+    seconds = epoch_seconds(F.col("ts_utc")) - epoch_seconds(F.col("prev.ts_utc"))
+    speed = F.when(leg & (seconds != 0) & (F.col("position") != 1),
+                   km / (seconds / 3600.0))
+    days = paired.groupBy(*DAY_KEY).agg(
+        F.sum("copies").alias("fixes"),
+        F.min("ts_utc").alias("first_ts"), F.max("ts_utc").alias("last_ts"),
         F.min("latitude").alias("min_latitude"),
-        F.min("altitude").alias("min_alt_ft"),
-        F.max("altitude").alias("max_alt_ft"))
-    moves = moves.select(*DAY_KEY, "distance_km", "legs", "top_speed_kmh")
-    # Both sides are already hash-partitioned on the user-day key, so a merge
-    # join needs no further shuffle whatever their size.
-    days = fixes.join(moves.hint("merge"), DAY_KEY, "left")
+        F.min("min_alt").alias("min_alt_ft"), F.max("max_alt").alias("max_alt_ft"),
+        F.sum(F.when(F.col("placed"), F.col("copies"))).alias("placed_fixes"),
+        F.sum(km).alias("km"), F.max(speed).alias("speed"))
+    has_legs = F.col("placed_fixes") >= 2
     return days.select(
         *DAY_KEY, "fixes",
-        clock_text(F.col("first_second")).alias("first_time"),
-        clock_text(F.col("last_second")).alias("last_time"),
-        "min_latitude", "min_alt_ft", "max_alt_ft", "distance_km", "legs", "top_speed_kmh")
-
-
-def clock_seconds(clock: Column) -> Column:
-    """Seconds since midnight of ``HH:mm:ss`` text (an integer aggregates by hash)."""
-    return (F.substring(clock, 1, 2).cast("int") * 3600 + F.substring(clock, 4, 2).cast("int") * 60
-            + F.substring(clock, 7, 2).cast("int"))
-
-
-def clock_text(seconds: Column) -> Column:
-    """``HH:mm:ss`` text of seconds since midnight."""
-    def two(c: Column) -> Column:
-        return F.lpad(c.cast("string"), 2, "0")
-    return F.concat(two(F.floor(seconds / 3600)), F.lit(":"),
-                    two(F.floor(seconds % 3600 / 60)), F.lit(":"), two(seconds % 60))
+        local_clock_text(shift_hours(F.col("first_ts"), LOCAL_OFFSET_HOURS)).alias("first_time"),
+        local_clock_text(shift_hours(F.col("last_ts"), LOCAL_OFFSET_HOURS)).alias("last_time"),
+        "min_latitude", "min_alt_ft", "max_alt_ft",
+        F.when(has_legs, F.coalesce(F.col("km"), F.lit(0.0))).alias("distance_km"),
+        F.when(has_legs, F.col("placed_fixes") - 1).alias("legs"),
+        F.when(has_legs, F.coalesce(F.col("speed"), F.lit(0.0))).alias("top_speed_kmh"))
 
 
 def _span_m(max_col: str = "max_alt_ft", min_col: str = "min_alt_ft"):

@@ -43,8 +43,7 @@ def day_moves(spark: SparkSession, folder: str, radius_km: float = EARTH_RADIUS_
 
 def user_days(spark: SparkSession, folder: str) -> DataFrame:
     """The user-day table that the summaries aggregate further."""
-    local = local_fixes(spark, folder)
-    return summaries.user_day_table(local, movement.day_leg_summary(movement.point_legs(local)))
+    return summaries.user_day_table(local_fixes(spark, folder))
 
 
 # Localization and counting -------------------------------------------------
