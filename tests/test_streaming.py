@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 
@@ -105,3 +106,18 @@ def test_micro_batch_failing_midway_is_replayed_without_double_counting(spark, s
             sorted(tuple(r) for r in read(spark, clean).collect())
     counts = [tuple(r) for r in jobs.read_top_active_users(spark, f"{scratch_dir}/a").collect()]
     assert counts == [(5, 1)]
+
+
+def test_watermarked_counts_drop_fixes_later_than_the_delay(spark, scratch_dir):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    # Made-up fixes: a day, a day two weeks on, then a fix a month older than both.
+    # Files are read in modification-time order, so the landings are spaced out;
+    # Spark judges lateness against the watermark of the micro-batch before.
+    _land(spark, [fix(1, 1.0, 1.0, "2009-07-06", f"0{i}:00:00", 1, 1) for i in range(3)], landing)
+    time.sleep(1.1)
+    _land(spark, [fix(1, 1.0, 1.0, "2009-07-20", "01:00:00", 3, 3)], landing)
+    time.sleep(1.1)
+    _land(spark, [fix(1, 1.0, 1.0, "2009-06-01", "01:00:00", 2, 2)], landing)
+    jobs.watermarked_daily_counts_stream(spark, read_fix_stream(spark, landing), out, "2 days")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/table").collect())
+    assert got == [(dt.date(2009, 7, 6), 3)]

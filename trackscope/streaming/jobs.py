@@ -134,6 +134,8 @@ def watermarked_daily_counts_stream(spark: SparkSession, fixes: DataFrame, out:
 
     Days are event-time windows aligned to local midnight (16:00 UTC); a day
     is appended once the watermark passes its end, and its state is dropped.
+    Spark judges a fix late against the watermark reached by the micro-batch
+    before the one that reads it.
     """
     local = localized_fixes(fixes).withColumn(
         "event_ts", F.timestamp_seconds(epoch_seconds(F.col("ts_utc"))))
