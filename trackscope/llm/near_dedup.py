@@ -186,7 +186,8 @@ def verify_tiles(members: DataFrame, docs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays(
             [pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    texts = members.join(docs, "id").select("tile", "id", "text")
+    # Always by shuffle: the number of members grows with the corpus.
+    texts = members.hint("merge").join(docs, "id").select("tile", "id", "text")
     return (texts.repartition(shuffle_width(docs), "tile").sortWithinPartitions("tile", "id")
             .mapInArrow(run, "a long, b long"))
 
