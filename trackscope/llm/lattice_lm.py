@@ -44,6 +44,7 @@ END = b""  # stands for the end of a text among the words; no word is empty
 # there are at most 500,000 of them, whatever the corpus.
 FREQUENT_SHARE = 1 / 500_000
 COUNTED_WORDS = 300_000
+WRITTEN_WORDS = 100_000
 UNKNOWN_CHARACTER = 1e-9
 RESCALE_EVERY = 24
 
@@ -138,7 +139,9 @@ def count_words(texts: DataFrame) -> DataFrame:
             counts.clear()
 
         for batch in batches:
-            for text, held_out in zip(batch.column(0), batch.column(1).to_pylist()):
+            for i, (text, held_out) in enumerate(zip(batch.column(0), batch.column(1).to_pylist())):
+                if i % 64 == 0 and sum(map(len, counts.values())) > COUNTED_WORDS:
+                    yield from flush()
                 text = text.as_py()
                 found = words(text)
                 own = counts[text_kind(text)]
@@ -148,8 +151,6 @@ def count_words(texts: DataFrame) -> DataFrame:
                 else:
                     own.update(found)
                     own[END] += 1
-            if sum(map(len, counts.values())) > COUNTED_WORDS:
-                yield from flush()
         yield from flush()
 
     counted = texts.select("text", "held_out").mapInArrow(run, "kind string, word binary, own long")
@@ -245,33 +246,47 @@ def score_texts(docs: DataFrame, vocabulary: PieceVocabulary, held_out: Column,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once = {kind: {w: (math.log(BURST * p), math.log10((total + 1) / base_below), total > 0, p)
                        for w, (p, total) in found.items()} for kind, found in shared.value.items()}
-        fields = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()),
-                            ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                            ("base", pa.float64()), ("score", pa.float64()),
-                            ("rare", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))),
-                            ("kind", pa.string())])
+        names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare", "kind"]
+        types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        rows, rare, times_rare, ends = [], [], [], [0]
+
+        def flush() -> pa.RecordBatch:
+            columns = list(zip(*rows)) if rows else [()] * 7
+            pairs = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(times_rare, pa.int64())],
+                                               ["word", "times"])
+            made = pa.RecordBatch.from_arrays(
+                [*(pa.array(c, t) for c, t in zip(columns, types)),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs), pa.array(columns[6], pa.string())],
+                names)
+            for held in (rows, rare, times_rare):
+                held.clear()
+            ends[1:] = []
+            return made
+
         for batch in batches:
-            rows = []
             for doc, text, held in zip(batch.column(0).to_pylist(), batch.column(1),
                                        batch.column(2).to_pylist()):
                 text = text.as_py()
                 kind, found = text_kind(text), Counter(words(text))
-                n, known, base, score, rare = sum(found.values()) + 1, 0, 0.0, 0.0, []
+                n, known, base, score = sum(found.values()) + 1, 0, 0.0, 0.0
                 found[END] = 1
-                table_ = once[kind]
+                frequent_words = once[kind]
                 for word, times in found.items():
-                    seen = table_.get(word)
+                    seen = frequent_words.get(word)
                     if seen is None:
-                        rare.append({"word": word, "times": times})
+                        rare.append(word)
+                        times_rare.append(times)
                         continue
                     first, plain, is_known, p = seen
                     score += first if times == 1 else repeated(p, times)
                     base += times * plain
                     known += times * is_known
                 score -= math.lgamma(BURST + n) - math.lgamma(BURST)
-                rows.append({"doc_id": doc, "held_out": held, "n_tokens": n, "n_known": known,
-                             "base": base, "score": score, "rare": rare, "kind": kind})
-            yield pa.RecordBatch.from_pylist(rows, schema=fields)
+                rows.append((doc, held, n, known, base, score, kind))
+                ends.append(len(rare))
+                if len(rare) >= WRITTEN_WORDS:
+                    yield flush()
+        yield flush()
 
     read = stage(texts.select("doc_id", "text", "held_out").mapInArrow(run, SCORED)
                  .withColumn("row", F.monotonically_increasing_id()), "texts_scored")
