@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackscope.llm.columns import ascii_lower, shuffle_width, whole_text
-from trackscope.plans.workspace import new_run_dir
+from trackscope.llm.staging import stage
 
 
 def new_index_name() -> str:
@@ -37,17 +37,15 @@ def add_to_index(docs: DataFrame, index: str, id_column: str = "doc_id",
     again changes nothing.  ``buckets`` is fixed when the table is created.
     """
     spark = docs.sparkSession
-    staged = new_run_dir(spark, "text_digests")
     # Written once: every text is hashed in one pass, and later steps read 40 bytes a row.
-    (docs.select(F.col(id_column).alias("id"),
-                 F.sha2(ascii_lower(whole_text(text_column)), 256).alias("text_sha256"))
-     .write.parquet(staged))
-    digests = spark.read.parquet(staged)
+    digests = stage(docs.select(F.col(id_column).alias("id"), F.sha2(
+        ascii_lower(whole_text(text_column)), 256).alias("text_sha256")), "text_digests")
     groups = digests.groupBy("text_sha256").agg(F.max("id").alias("keep_id"),
                                                 F.count("*").alias("group_size"))
     _append_new(spark, groups, index, buckets or shuffle_width(docs))
     kept = spark.table(index).select("text_sha256", "keep_id")
-    verdicts = groups.drop("keep_id").join(kept, "text_sha256")
+    # Written first, so that Spark can split the rows of a text with very many copies.
+    verdicts = stage(groups.drop("keep_id").join(kept, "text_sha256"), "text_verdicts")
     return (digests.join(verdicts, "text_sha256")
             .select(F.col("id").alias(id_column), "keep_id", "group_size",
                     F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
