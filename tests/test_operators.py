@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trackscope.functions.geo import haversine_km
-from trackscope.operators import activity, extremes, movement
+from trackscope.operators import activity, extremes, movement, quality
 from trackscope.operators.localize import localize, localized_fixes
 from trackscope.sources.tables import GPS_FIXES_SCHEMA
 
@@ -299,3 +299,10 @@ def test_jobs_scan_their_input_once(spark, job):
     assert scans <= 1, plan
     assert "EvalPython" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_client_names_that_differ_in_case_only_are_one_client(spark):
+    # Made-up client names.
+    names = spark.createDataFrame([("Straße 1",), ("STRASSE 1 ",), ("ΟΔΟΣ",), ("οδος",), (None,)], "c string")
+    found = [r[0] for r in names.select(quality.client_key(F.col("c"))).collect()]
+    assert found[0] == found[1] and found[2] == found[3] and found[4] == "unknown"

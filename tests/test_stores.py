@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import data_dir
-from trackscope.plans import batch, batch_sql, incremental, ingest, ingest_sql, outputs
+from trackscope.plans import batch, batch_sql, incremental, ingest, ingest_sql, outputs, stores
 from trackscope.plans.workspace import new_run_dir
 from trackscope.sources.tables import read_fix_lines, read_gps_fixes
 
@@ -70,7 +70,7 @@ def test_incremental_load_stops_resumes_and_reruns(spark, tables):
     assert incremental.run_loads(spark, raw, store, 60, after_load=merger) == 0
     expected = duckdb_rows(folder, batch_sql.INCREMENTAL_LOCALIZED_LOAD_SQL)
     assert_same_rows(spark_rows(store.fixes(spark).select(*incremental.STORE_COLUMNS)), expected)
-    daily = spark.read.parquet(daily_path).select("user_id", "local_date", "distance_km")
+    daily = incremental.read_daily_distance(spark, daily_path)
     assert_same_rows(spark_rows(daily), duckdb_rows(folder, batch_sql.DAILY_DISTANCE_SQL))
 
 
@@ -120,3 +120,39 @@ def test_point_csv_reader_round_trip(spark, scratch_dir):
     cols = ["user_id", "latitude", "longitude", "all_zero", "altitude", "serial_day"]
     assert_same_rows(spark_rows(back.select(*cols)), spark_rows(raw.select(*cols)))
     assert back.columns == [c for c in raw.columns if c not in ("batch_id", "received_at")]
+
+
+KEYED = "k bigint, v string"
+
+
+def _table(spark, path):
+    return sorted(tuple(r) for r in stores.read_latest(spark, path, KEYED, ["k"]).collect())
+
+
+def test_merge_replaces_keys_and_keeps_one_row_each(spark, scratch_dir):
+    path = f"{scratch_dir}/keyed"
+    assert _table(spark, path) == []
+    stores.merge_by_key(spark, spark.createDataFrame([(1, "a"), (2, "a"), (2, "b")], KEYED), path, ["k"])
+    stores.merge_by_key(spark, spark.createDataFrame([(1, "0")], KEYED), path, ["k"])
+    assert _table(spark, path) == [(1, "0"), (2, "b")]
+
+
+def test_merge_writes_only_its_rows_and_a_whole_table_now_and_then(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(stores, "VERSIONS_BETWEEN_WHOLE_TABLES", 2)
+    path = f"{scratch_dir}/keyed"
+    for i in range(4):
+        stores.merge_by_key(spark, spark.createDataFrame([(i, str(i))], KEYED), path, ["k"])
+    rows = {name: spark.read.parquet(f"{path}/{name}").count() for name in stores._folders(spark, path)}
+    assert rows == {"v000000000": 1, "v000000001": 1, "v000000002-whole": 3, "v000000003": 1}
+    assert _table(spark, path) == [(i, str(i)) for i in range(4)]
+
+
+def test_merge_stopped_during_its_commit_loses_nothing(spark, scratch_dir):
+    path = f"{scratch_dir}/keyed"
+    stores.merge_by_key(spark, spark.createDataFrame([(1, "a"), (2, "a")], KEYED), path, ["k"])
+    # What a stop between moving files into place and finishing leaves behind, made up for the test.
+    (spark.createDataFrame([(1, "half")], KEYED).selectExpr("*", "1L as version").write
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/v000000001"))
+    assert _table(spark, path) == [(1, "a"), (2, "a")]
+    stores.merge_by_key(spark, spark.createDataFrame([(1, "b")], KEYED), path, ["k"])
+    assert _table(spark, path) == [(1, "b"), (2, "a")]

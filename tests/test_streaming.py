@@ -6,6 +6,7 @@ import datetime as dt
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from trackscope.operators import movement
 from trackscope.operators.localize import localized_fixes
@@ -85,8 +86,8 @@ def test_micro_batch_failing_midway_is_replayed_without_double_counting(spark, s
 
     def failing_merge(*args, **kwargs):
         calls["n"] += 1
-        if calls["n"] == 2:
-            raise RuntimeError("made-up failure between two writes of a micro-batch")
+        if calls["n"] == 1:
+            raise RuntimeError("made-up failure inside a micro-batch")
         return real_merge(*args, **kwargs)
 
     for job, read, out in [
@@ -119,5 +120,16 @@ def test_watermarked_counts_drop_fixes_later_than_the_delay(spark, scratch_dir):
     time.sleep(1.1)
     _land(spark, [fix(1, 1.0, 1.0, "2009-06-01", "01:00:00", 2, 2)], landing)
     jobs.watermarked_daily_counts_stream(spark, read_fix_stream(spark, landing), out, "2 days")
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/table").collect())
-    assert got == [(dt.date(2009, 7, 6), 3)]
+    got = sorted(tuple(r) for r in jobs.read_watermarked_daily_counts(spark, out).collect())
+    assert got == [(dt.date(2009, 7, 6), 3, False), (dt.date(2009, 7, 20), 1, True)]
+
+
+def test_trajectory_reads_only_touched_months(spark, scratch_dir):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    _land(spark, [fix(1, 1.0, 1.0, "2009-07-06", "01:00:00", 1, 1),
+                  fix(1, 1.0, 1.0, "2009-09-06", "01:00:00", 1, 1)], landing)
+    jobs.trajectory_stream(spark, read_fix_stream(spark, landing), out)
+    points = spark.read.schema(jobs.POINTS_SCHEMA).parquet(f"{out}/points")
+    files = {row[0] for row in jobs.touched_months(points, ["2009-07"])
+             .select(F.input_file_name()).distinct().collect()}
+    assert files and all("local_month=2009-07" in name for name in files)

@@ -71,5 +71,5 @@ def approx_heavy_users(local: DataFrame, share: float = 0.01) -> DataFrame:
     exact, which is within any approximation bound.
     """
     per_user = local.groupBy("user_id").agg(F.count(F.lit(1)).alias("fixes_approx"))
-    total = local.select(F.count(F.lit(1))).scalar()
+    total = per_user.select(F.sum("fixes_approx")).scalar()
     return per_user.where(F.col("fixes_approx") >= F.lit(share) * total)

@@ -106,9 +106,11 @@ def late_upload_report(raw: DataFrame, min_delay_h: float) -> DataFrame:
 
 
 def client_key(client: Column) -> Column:
-    """Normalised client name: trimmed, lower-cased, 'unknown' when null or empty."""
+    """Normalised client name: trimmed, without case differences, 'unknown' when null or empty."""
     trimmed = F.regexp_replace(client, r"(?U)^\s+|\s+$", "")
-    return F.when(trimmed.isNull() | (trimmed == ""), F.lit("unknown")).otherwise(F.lower(trimmed))
+    # Upper case joins letters that lower case keeps apart, such as ß and ss.
+    folded = F.translate(F.lower(F.upper(F.lower(trimmed))), "ς", "σ")
+    return F.when(trimmed.isNull() | (trimmed == ""), F.lit("unknown")).otherwise(folded)
 
 
 def client_quality_summary(batches: DataFrame, raw: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from trackscope.operators import movement
 from trackscope.operators.localize import localized_fixes
 from trackscope.operators.ranking import global_row_number
-from trackscope.plans.stores import merge_by_key, overwrite_partitions
+from trackscope.plans.stores import merge_by_key, overwrite_partitions, read_latest
 from trackscope.plans.workspace import new_run_dir, path_exists
 from trackscope.sources.tables import read_gps_fixes
 
@@ -40,7 +40,7 @@ DEFAULT_BATCHES_PER_LOAD = 1000
 
 PLAN_SCHEMA = ("batch_id bigint, received_at timestamp, last_received_at timestamp, "
                "load_id int")
-DAILY_SCHEMA = "user_id bigint, local_date date, distance_km double, local_month string"
+DAILY_SCHEMA = "user_id bigint, local_date date, distance_km double"
 
 
 @dataclass(frozen=True)
@@ -81,13 +81,12 @@ class FixStore:
 
     def fixes(self, spark: SparkSession, up_to_load: int | None = None) -> DataFrame:
         """Rows of committed loads (and of ``up_to_load`` while it is being finished)."""
-        committed = self.committed_loads(spark)
-        if up_to_load is not None:
-            committed = [k for k in committed if k <= up_to_load] + [up_to_load]
-        if not committed:
+        # Loads commit in order, so one number tells all that are finished.
+        last = up_to_load if up_to_load is not None else max(self.committed_loads(spark), default=None)
+        if last is None:
             return spark.createDataFrame([], localized_store_schema())
         return (spark.read.schema(localized_store_schema()).parquet(self.fixes_path)
-                .where(F.col("load_id").isin(committed)))
+                .where(F.col("load_id") <= last))
 
 
 def localized_store_schema() -> T.StructType:
@@ -176,12 +175,16 @@ def daily_distance_merger(daily_path: str) -> Callable[[SparkSession, FixStore,
                      .where(F.col("local_date").isin(dates))
                      .join(touched, ["user_id", "local_date"], "left_semi"))
         daily = (movement.day_leg_summary(movement.point_legs(day_fixes))
-                 .select("user_id", "local_date", "distance_km")
-                 .withColumn("local_month", F.date_format("local_date", "yyyy-MM")))
-        merge_by_key(spark, daily, daily_path, ["user_id", "local_date"], "local_month")
+                 .select("user_id", "local_date", "distance_km"))
+        merge_by_key(spark, daily, daily_path, ["user_id", "local_date"])
     return merge
 
 
+def read_daily_distance(spark: SparkSession, daily_path: str) -> DataFrame:
+    """Kilometres per user and local date as the loads so far left them."""
+    return read_latest(spark, daily_path, DAILY_SCHEMA, ["user_id", "local_date"])
+
+
 def incremental_localized_load(spark: SparkSession, folder: str,
                                batches_per_load: int = DEFAULT_BATCHES_PER_LOAD) -> DataFrame:
     """Load all batches of ``folder`` into a fresh localized table, load by load."""
@@ -197,5 +200,4 @@ def daily_distance_upsert(spark: SparkSession, folder: str,
     daily_path = f"{root}/daily_distance"
     run_loads(spark, read_gps_fixes(spark, folder), FixStore(f"{root}/store"),
               batches_per_load, after_load=daily_distance_merger(daily_path))
-    return (spark.read.schema(DAILY_SCHEMA).parquet(daily_path)
-            .select("user_id", "local_date", "distance_km"))
+    return read_daily_distance(spark, daily_path)

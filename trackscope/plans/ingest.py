@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trackscope.operators import movement
 from trackscope.operators.localize import localize
-from trackscope.plans.stores import key_bucket, merge_by_key
+from trackscope.plans.stores import merge_by_key, read_latest
 from trackscope.plans.workspace import new_run_dir
 from trackscope.sources.lines import PARSED_COLUMNS, classify_lines
 from trackscope.sources.tables import read_fix_lines
@@ -81,24 +81,23 @@ def merge_parsed_lines(spark: SparkSession, lines: DataFrame, store_path: str,
                        quarantine_path: str) -> None:
     """Parse ``lines`` and upsert the good ones into the fix store at ``store_path``.
 
-    The store is keyed by file and line number and partitioned by a hash
-    bucket of the file name; a merge inserts new keys and replaces existing
+    The store is keyed by file and line number; a merge inserts new keys and replaces existing
     ones, so repeated and partial runs leave one row per good line.  Bad lines
     go to the quarantine table at ``quarantine_path``.
     """
     ingested = ingest_lines(lines, quarantine_path)
-    updates = ingested.fixes(spark).drop("all_zero").withColumn(
-        "file_bucket", key_bucket("file_name"))
-    merge_by_key(spark, updates, store_path, STORE_KEY, "file_bucket")
+    merge_by_key(spark, ingested.fixes(spark).select(*STORE_COLUMNS), store_path, STORE_KEY)
 
 
 def read_fix_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The merged fix store without its bucket column."""
-    return spark.read.parquet(store_path).select(*STORE_COLUMNS)
+    """The merged fix store, one row per file and line."""
+    return read_latest(spark, store_path, STORE_SCHEMA, STORE_KEY)
 
 
 STORE_COLUMNS = ["file_name", "line_no", "user_id", "latitude", "longitude", "altitude",
                  "serial_day", "ts_utc"]
+STORE_SCHEMA = ("file_name string, line_no int, user_id bigint, latitude double, longitude double, "
+                "altitude double, serial_day double, ts_utc timestamp_ntz")
 
 
 def upsert_parsed_lines(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:

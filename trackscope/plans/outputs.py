@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trackscope.plans.batch import local_fixes
 from trackscope.plans.stores import overwrite_partitions
@@ -17,10 +16,6 @@ PARTITIONED_SCHEMA = ("user_id bigint, latitude double, longitude double, altitu
                       "serial_day double, batch_id bigint, ts_utc timestamp_ntz, "
                       "local_time string, local_date date")
 
-# Upper bound on the tasks that write one local date, so a very busy day is
-# still written in parallel.
-FILES_PER_DAY = 16
-
 
 def export_localized_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write localized fixes as headered CSV in the eight-column point-file layout and read them back."""
@@ -29,16 +24,13 @@ def export_localized_csv(spark: SparkSession, folder: str, path: str | None = No
     return read_point_csv_columns(spark, out)
 
 
-def write_partitioned_fixes(local: DataFrame, path: str,
-                            files_per_day: int = FILES_PER_DAY) -> None:
+def write_partitioned_fixes(local: DataFrame, path: str) -> None:
     """Write fixes into ``path`` partitioned by ``local_date``.
 
-    Rows are shuffled by date and a hash salt, so each date is written by at
-    most ``files_per_day`` tasks whatever its size.  Writing again replaces
-    only the dates present in ``local``.
+    Spark gathers each date's rows and splits large dates over several tasks.
+    Writing again replaces only the dates present in ``local``.
     """
-    salt = F.pmod(F.xxhash64("user_id", "ts_utc", "batch_id"), F.lit(files_per_day))
-    spread = local.select(*PARTITIONED_COLUMNS).repartition(F.col("local_date"), salt)
+    spread = local.select(*PARTITIONED_COLUMNS).hint("rebalance", "local_date")
     overwrite_partitions(spread.sortWithinPartitions("local_date", "user_id", "ts_utc"),
                          path, "local_date")
 

@@ -1,52 +1,76 @@
-"""Tables that are written once and then kept up to date.
+"""Keyed tables that are kept up to date by adding versions.
 
-``merge_by_key`` is an upsert on plain Parquet: it rewrites only the
-partitions that the incoming rows touch (dynamic partition overwrite), keeps
-the untouched rows of those partitions, and replaces rows whose key arrives
-again.  Running the same merge twice leaves the same table, which is what
-makes reruns and restarts safe.
+``merge_by_key`` writes only the rows it is given, as a new version in a
+folder of its own, and never touches earlier ones.  Readers take the latest
+version of each key.  A version counts once Spark has marked it complete, so a
+merge that stops at any moment changes nothing and can simply run again;
+merging the same rows twice leaves the same table.  Every so many versions the
+whole table is written as one, and readers start from there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackscope.plans.workspace import path_exists
 
-# Buckets used when a table is partitioned by a hash of its key.
-KEY_BUCKETS = 64
+# Versions after which the next merge also carries over all earlier rows.
+VERSIONS_BETWEEN_WHOLE_TABLES = 16
+VERSION_FOLDER = re.compile(r"v(\d{9})(-whole)?")
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Version folders under ``path``, complete or not, oldest first."""
+    if not path_exists(spark, path):
+        return []
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(root)]
+    return sorted(name for name in names if VERSION_FOLDER.fullmatch(name))
 
 
-def key_bucket(*cols: str, buckets: int = KEY_BUCKETS) -> Column:
-    """Stable hash bucket of the given columns, for partitioning keyed tables."""
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+def _current(spark: SparkSession, path: str) -> list[str]:
+    """Complete versions from the last whole table on."""
+    done = [name for name in _folders(spark, path) if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+    whole = [i for i, name in enumerate(done) if name.endswith("-whole")]
+    return done[whole[-1]:] if whole else done
 
 
-def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                 partition_col: str) -> None:
-    """Upsert ``updates`` into the Parquet table at ``path``.
+def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str]) -> None:
+    """Insert ``updates`` into the table at ``path``, replacing rows whose key is there.
 
-    ``updates`` must hold one row per key and carry ``partition_col``, a
-    function of the key whose values are few (hash buckets, months).  Only the partitions present in ``updates`` are
-    rewritten: their old rows whose key is not updated are kept, the rest
-    are replaced.
+    Of updates that share a key the greatest row stays, so a key never has two rows.
     """
-    if not path_exists(spark, path):
-        updates.write.partitionBy(partition_col).parquet(path)
-        return
-    # Partition values are a function of the key with a bounded range (hash
-    # buckets or calendar months), so the touched list is small by design and
-    # lets the read skip every other partition.
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    current = (spark.read.schema(updates.schema).parquet(path)
-               .where(F.col(partition_col).isin(touched)))
-    kept = current.join(updates.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    current = _current(spark, path)
+    names = _folders(spark, path)
+    number = int(VERSION_FOLDER.fullmatch(names[-1])[1]) + 1 if names else 0
+    rows, suffix = updates.withColumn("version", F.lit(number).cast("long")), ""
+    if len(current) >= VERSIONS_BETWEEN_WHOLE_TABLES:
+        kept = _rows(spark, path, current, None)
+        rows, suffix = rows.unionByName(kept.select(*rows.columns)), "-whole"
+    _latest(rows, keys).write.parquet(f"{path}/v{number:09d}{suffix}")
+
+
+def read_latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """The table's rows, one per key; no rows before the first merge."""
+    current = _current(spark, path)
+    if not current:
+        return spark.createDataFrame([], schema)
+    return _latest(_rows(spark, path, current, schema), keys).drop("version")
+
+
+def _rows(spark: SparkSession, path: str, names: list[str], schema: str | None) -> DataFrame:
+    reader = spark.read.schema(f"{schema}, version bigint") if schema else spark.read
+    return reader.parquet(*[f"{path}/{name}" for name in names])
+
+
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != "version"]
+    best = F.max(F.struct("version", *values)).alias("best")
+    return rows.groupBy(*keys).agg(best).select(*keys, *[f"best.{c}" for c in values], "best.version")
 
 
 def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:

@@ -10,8 +10,8 @@ and trajectories across micro-batches and restarts, and every sink is either
 Spark's exactly-once file sink or an idempotent merge keyed on the result's
 key, so a replayed micro-batch changes nothing.
 
-Result tables that aggregate further (per user) are refreshed only for the
-keys a micro-batch touched, reading just those keys' rows.
+Answers that aggregate further (per user) are derived when they are read,
+from the table of running user-day or user-week rows.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from trackscope.functions.timecols import epoch_seconds, week_index
 from trackscope.operators import movement
 from trackscope.operators.localize import localized_fixes
 from trackscope.operators.quality import classify_fixes
-from trackscope.plans.stores import key_bucket, merge_by_key, overwrite_partitions
+from trackscope.plans.stores import merge_by_key, overwrite_partitions, read_latest
 from trackscope.plans.workspace import checkpoint_root, path_exists
 from trackscope.sources.lines import PARSED_COLUMNS, classify_lines
 
@@ -67,24 +67,6 @@ def _batch_sink(fn: Callable[[SparkSession, DataFrame, int], None]):
     return body
 
 
-def _refresh(spark: SparkSession, touched: DataFrame, base_path: str, base_schema: str,
-             rollup: Callable[[DataFrame], DataFrame], out_path: str, key: str) -> None:
-    """Recompute ``rollup`` over the base rows of the touched keys and merge it by ``key``.
-
-    The base table is partitioned by ``bucket`` = :func:`key_bucket` of
-    ``key``; only the buckets of touched keys are read (their list is bounded
-    by the bucket count).
-    """
-    touched = touched.withColumn("bucket", key_bucket(key))
-    buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-    if not buckets:
-        return
-    base = (_read(spark, base_path, base_schema).where(F.col("bucket").isin(buckets))
-            .join(touched, [key, "bucket"], "left_semi"))
-    rows = rollup(base).withColumn("bucket", key_bucket(key))
-    merge_by_key(spark, rows, out_path, [key], "bucket")
-
-
 # Append-only streams --------------------------------------------------------
 
 def localize_stream(spark: SparkSession, fixes: DataFrame, out: str) -> None:
@@ -128,32 +110,49 @@ def ingest_lines_stream(spark: SparkSession, lines: DataFrame, out: str) -> None
     run_available(lines.writeStream.foreachBatch(_batch_sink(write)), f"{out}/checkpoint")
 
 
+DAILY_COUNTS_SCHEMA = "local_date date, fixes bigint, newest timestamp"
+
+
 def watermarked_daily_counts_stream(spark: SparkSession, fixes: DataFrame, out: str,
                                     delay: str = "2 days") -> None:
-    """Fixes per local date, dropping fixes later than ``delay`` behind the newest fix time.
+    """Keep ``out/days``: fixes per local date, dropping fixes later than ``delay``
+    behind the newest fix time.
 
-    Days are event-time windows aligned to local midnight (16:00 UTC); a day
-    is appended once the watermark passes its end, and its state is dropped.
-    Spark judges a fix late against the watermark reached by the micro-batch
-    before the one that reads it.
+    Days are event-time windows aligned to local midnight (16:00 UTC).  Spark
+    judges a fix late against the watermark reached by the micro-batch before
+    the one that reads it, so the source should give one arrival a micro-batch
+    where counts must not depend on how arrivals are grouped.
     """
     local = localized_fixes(fixes).withColumn(
         "event_ts", F.timestamp_seconds(epoch_seconds(F.col("ts_utc"))))
     counts = (local.withWatermark("event_ts", delay)
               .groupBy(F.window("event_ts", "1 day", startTime="16 hours"))
-              .agg(F.count(F.lit(1)).alias("fixes"))
+              .agg(F.count(F.lit(1)).alias("fixes"), F.max("event_ts").alias("newest"))
               .select(F.date_from_unix_date(F.floor(
                   (F.unix_seconds("window.start") + 8 * 3600) / 86400).cast("int"))
-                  .alias("local_date"), "fixes"))
-    run_available(counts.writeStream.format("parquet").option("path", f"{out}/table")
-                  .outputMode("append"), f"{out}/checkpoint")
+                  .alias("local_date"), "fixes", "newest"))
+
+    def write(spark_: SparkSession, batch: DataFrame, epoch_id: int) -> None:
+        merge_by_key(spark_, batch, f"{out}/days", ["local_date"])
+    run_available(counts.writeStream.outputMode("update").foreachBatch(_batch_sink(write)),
+                  f"{out}/checkpoint")
+
+
+def read_watermarked_daily_counts(spark: SparkSession, out: str,
+                                  delay: str = "2 days") -> DataFrame:
+    """Counts per local date; ``open`` while a day can still receive fixes."""
+    days = read_latest(spark, f"{out}/days", DAILY_COUNTS_SCHEMA, ["local_date"])
+    watermark = days.agg(F.max("newest") - F.expr(f"interval {delay}")).scalar()
+    # A local day ends at 16:00 UTC of its date.
+    ends = F.timestamp_seconds(F.unix_date("local_date").cast("long") * 86400 + 16 * 3600)
+    return days.select("local_date", "fixes", (ends > watermark).alias("open"))
 
 
 # Stateful counts --------------------------------------------------------------
 
-USER_DAY_SCHEMA = "user_id bigint, local_date date, fixes bigint, local_month string"
-USER_DAY_BUCKET_SCHEMA = "user_id bigint, local_date date, fixes bigint, bucket int"
-USER_WEEK_SCHEMA = "user_id bigint, week_index int, fixes bigint, bucket int"
+USER_DAY_SCHEMA = "user_id bigint, local_date date, fixes bigint"
+USER_WEEK_SCHEMA = "user_id bigint, week_index int, fixes bigint"
+USER_DAY = ["user_id", "local_date"]
 
 
 def _user_day_count_stream(fixes: DataFrame) -> DataFrame:
@@ -161,65 +160,46 @@ def _user_day_count_stream(fixes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("fixes")))
 
 
-def user_day_counts_stream(spark: SparkSession, fixes: DataFrame, out: str,
-                           min_points: int = 5) -> None:
+def user_day_counts_stream(spark: SparkSession, fixes: DataFrame, out: str) -> None:
     """Keep ``out/user_days``: fixes per user and local date, updated as fixes arrive."""
     def write(spark_: SparkSession, batch: DataFrame, epoch_id: int) -> None:
-        merge_by_key(spark_, batch.withColumn("local_month", _month()), f"{out}/user_days",
-                     ["user_id", "local_date"], "local_month")
+        merge_by_key(spark_, batch, f"{out}/user_days", USER_DAY)
     run_available(_user_day_count_stream(fixes).writeStream.outputMode("update")
                   .foreachBatch(_batch_sink(write)), f"{out}/checkpoint")
 
 
 def read_user_day_counts(spark: SparkSession, out: str, min_points: int = 5) -> DataFrame:
-    return (_read(spark, f"{out}/user_days", USER_DAY_SCHEMA)
+    return (read_latest(spark, f"{out}/user_days", USER_DAY_SCHEMA, USER_DAY)
             .select("user_id", "local_date", "fixes", (F.col("fixes") >= min_points).alias("active")))
 
 
-def active_users_stream(spark: SparkSession, fixes: DataFrame, out: str,
-                        min_points: int = 5) -> None:
-    """Keep per-user active-day counts in ``out/users`` from running user-day counts."""
-    def rollup(days: DataFrame) -> DataFrame:
-        return days.groupBy("user_id").agg(
-            F.count(F.when(F.col("fixes") >= min_points, True)).alias("active_days"))
-
-    def write(spark_: SparkSession, batch: DataFrame, epoch_id: int) -> None:
-        merge_by_key(spark_, batch.withColumn("bucket", key_bucket("user_id")),
-                     f"{out}/user_days", ["user_id", "local_date"], "bucket")
-        _refresh(spark_, batch.select("user_id").distinct(), f"{out}/user_days",
-                 USER_DAY_BUCKET_SCHEMA, rollup, f"{out}/users", "user_id")
-    run_available(_user_day_count_stream(fixes).writeStream.outputMode("update")
-                  .foreachBatch(_batch_sink(write)), f"{out}/checkpoint")
+def active_users_stream(spark: SparkSession, fixes: DataFrame, out: str) -> None:
+    """Keep the running user-day counts that the most active users are read from."""
+    user_day_counts_stream(spark, fixes, out)
 
 
-def read_top_active_users(spark: SparkSession, out: str, k: int = 5) -> DataFrame:
-    users = _read(spark, f"{out}/users", "user_id bigint, active_days bigint, bucket int")
-    return (users.where(F.col("active_days") > 0).select("user_id", "active_days")
+def read_top_active_users(spark: SparkSession, out: str, k: int = 5,
+                          min_points: int = 5) -> DataFrame:
+    return (read_user_day_counts(spark, out, min_points).where("active").groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("active_days"))
             .orderBy(F.desc("active_days"), F.asc("user_id")).limit(k))
 
 
-def busy_weeks_stream(spark: SparkSession, fixes: DataFrame, out: str,
-                      more_than: int = 100) -> None:
-    """Keep per-user busy-week counts in ``out/users`` from running user-week counts."""
+def busy_weeks_stream(spark: SparkSession, fixes: DataFrame, out: str) -> None:
+    """Keep ``out/user_weeks``: fixes per user and local week, updated as fixes arrive."""
     weeks = (localized_fixes(fixes).withColumn("week_index", week_index(F.col("local_date")))
              .groupBy("user_id", "week_index").agg(F.count(F.lit(1)).alias("fixes")))
 
-    def rollup(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id").agg(
-            F.count(F.when(F.col("fixes") > more_than, True)).alias("busy_weeks"))
-
     def write(spark_: SparkSession, batch: DataFrame, epoch_id: int) -> None:
-        merge_by_key(spark_, batch.withColumn("bucket", key_bucket("user_id")),
-                     f"{out}/user_weeks", ["user_id", "week_index"], "bucket")
-        _refresh(spark_, batch.select("user_id").distinct(), f"{out}/user_weeks",
-                 USER_WEEK_SCHEMA, rollup, f"{out}/users", "user_id")
+        merge_by_key(spark_, batch, f"{out}/user_weeks", ["user_id", "week_index"])
     run_available(weeks.writeStream.outputMode("update").foreachBatch(_batch_sink(write)),
                   f"{out}/checkpoint")
 
 
-def read_busy_weeks(spark: SparkSession, out: str) -> DataFrame:
-    users = _read(spark, f"{out}/users", "user_id bigint, busy_weeks bigint, bucket int")
-    return users.where(F.col("busy_weeks") > 0).select("user_id", "busy_weeks")
+def read_busy_weeks(spark: SparkSession, out: str, more_than: int = 100) -> DataFrame:
+    weeks = read_latest(spark, f"{out}/user_weeks", USER_WEEK_SCHEMA, ["user_id", "week_index"])
+    return (weeks.where(F.col("fixes") > more_than).groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("busy_weeks")))
 
 
 def southernmost_stream(spark: SparkSession, fixes: DataFrame, out: str) -> None:
@@ -230,81 +210,79 @@ def southernmost_stream(spark: SparkSession, fixes: DataFrame, out: str) -> None
                     F.col("best.local_date").alias("first_date")))
 
     def write(spark_: SparkSession, batch: DataFrame, epoch_id: int) -> None:
-        merge_by_key(spark_, batch.withColumn("bucket", key_bucket("user_id")),
-                     f"{out}/users", ["user_id"], "bucket")
+        merge_by_key(spark_, batch, f"{out}/users", ["user_id"])
     run_available(best.writeStream.outputMode("update").foreachBatch(_batch_sink(write)),
                   f"{out}/checkpoint")
 
 
 def read_southernmost(spark: SparkSession, out: str) -> DataFrame:
-    users = _read(spark, f"{out}/users",
-                  "user_id bigint, min_latitude double, first_date date, bucket int")
-    return users.select("user_id", "min_latitude", "first_date")
+    return read_latest(spark, f"{out}/users",
+                       "user_id bigint, min_latitude double, first_date date", ["user_id"])
 
 
 # Trajectories -------------------------------------------------------------------
 
 DAYS_SCHEMA = ("user_id bigint, local_date date, legs bigint, distance_km double, "
-               "top_speed_kmh double, top_speed_measured_kmh double, bucket int")
+               "top_speed_kmh double, top_speed_measured_kmh double")
 POINTS_SCHEMA = ("user_id bigint, local_date date, ts_utc timestamp_ntz, latitude double, "
-                 "longitude double, copies bigint, epoch bigint")
+                 "longitude double, copies bigint, local_month string, epoch bigint")
 
 
 def trajectory_stream(spark: SparkSession, fixes: DataFrame, out: str) -> None:
-    """Keep per user-day legs, km and top speeds in ``out/days`` and per-user top
-    speeds in ``out/users``, re-forming a day's legs whenever it receives fixes.
-
-    The trajectory state is the point table ``out/points``: every micro-batch
-    adds its distinct fixes with copy counts as its own partition (replaying
-    the micro-batch overwrites the same partition).  The user-days a
-    micro-batch touched are then rebuilt from all their points received so
-    far, whatever order they arrived in, and merged by key.
+    """Keep per user-day legs, km and top speeds in ``out/days``, re-forming a
+    day's legs whenever it receives fixes.
+
+    The trajectory state is the point table ``out/points``, partitioned by
+    local month, then by micro-batch: every micro-batch adds its distinct
+    fixes with copy counts (replaying it overwrites the same partitions).  The
+    user-days a micro-batch touched are then rebuilt from all their points
+    received so far, whatever order they arrived in; only their months are read.
     """
     local = localized_fixes(fixes).select("user_id", "local_date", "ts_utc", "latitude",
                                           "longitude")
 
-    def rollup(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy("user_id").agg(F.max(F.struct(
-            F.col("top_speed_kmh"), (-F.unix_date("local_date")).alias("neg_day"))).alias("best"))
-        return best.select("user_id", F.col("best.top_speed_kmh").alias("speed_kmh"),
-                           F.date_from_unix_date(-F.col("best.neg_day")).alias("local_date"))
-
     def write(spark_: SparkSession, batch: DataFrame, epoch_id: int) -> None:
-        new_points = (movement.distinct_points(batch).withColumn("epoch", F.lit(epoch_id))
+        new_points = (movement.distinct_points(batch).withColumn("local_month", _month())
+                      .withColumn("epoch", F.lit(epoch_id))
                       .sortWithinPartitions("local_date", "user_id"))
-        overwrite_partitions(new_points, f"{out}/points", "epoch")
-        written = (_read(spark_, f"{out}/points", POINTS_SCHEMA)
-                   .where(F.col("epoch") == epoch_id))
-        touched = written.select("user_id", "local_date").distinct()
-        # Distinct dates of one micro-batch are bounded by the calendar.
-        dates = [r.local_date for r in touched.select("local_date").distinct().collect()]
-        if not dates:
+        overwrite_partitions(new_points, f"{out}/points", "local_month", "epoch")
+        touched = batch.select("user_id", "local_date").distinct()
+        # Distinct months of one micro-batch are bounded by the calendar.
+        months = [r[0] for r in touched.select(_month()).distinct().collect()]
+        if not months:
             return
-        day_points = (_read(spark_, f"{out}/points", POINTS_SCHEMA)
-                      .where((F.col("epoch") <= epoch_id) & F.col("local_date").isin(dates))
-                      .join(touched, ["user_id", "local_date"], "left_semi")
+        day_points = (touched_months(_read(spark_, f"{out}/points", POINTS_SCHEMA), months)
+                      .where(F.col("epoch") <= epoch_id)
+                      .join(touched, USER_DAY, "left_semi")
                       .groupBy("user_id", "local_date", "ts_utc", "latitude", "longitude")
                       .agg(F.sum("copies").alias("copies")))
-        days = (movement.day_leg_summary(movement.legs_between_points(day_points))
-                .withColumn("bucket", key_bucket("user_id")))
-        merge_by_key(spark_, days, f"{out}/days", ["user_id", "local_date"], "bucket")
-        _refresh(spark_, days.select("user_id").distinct(), f"{out}/days", DAYS_SCHEMA,
-                 rollup, f"{out}/users", "user_id")
+        days = movement.day_leg_summary(movement.legs_between_points(day_points))
+        merge_by_key(spark_, days, f"{out}/days", USER_DAY)
     run_available(local.writeStream.foreachBatch(_batch_sink(write)), f"{out}/checkpoint")
 
 
+def touched_months(points: DataFrame, months: list[str]) -> DataFrame:
+    """The points of the given months; no other month's files are opened."""
+    return points.where(F.col("local_month").isin(months))
+
+
+def _read_days(spark: SparkSession, out: str) -> DataFrame:
+    return read_latest(spark, f"{out}/days", DAYS_SCHEMA, USER_DAY)
+
+
 def read_daily_distance(spark: SparkSession, out: str) -> DataFrame:
-    return _read(spark, f"{out}/days", DAYS_SCHEMA).select("user_id", "local_date", "distance_km")
+    return _read_days(spark, out).select("user_id", "local_date", "distance_km")
 
 
 def read_total_distance(spark: SparkSession, out: str) -> DataFrame:
-    return _read(spark, f"{out}/days", DAYS_SCHEMA).agg(F.sum("distance_km").alias("total_km"))
+    return _read_days(spark, out).agg(F.sum("distance_km").alias("total_km"))
 
 
 def read_fastest_day(spark: SparkSession, out: str) -> DataFrame:
-    users = _read(spark, f"{out}/users",
-                  "user_id bigint, speed_kmh double, local_date date, bucket int")
-    return users.select("user_id", "local_date", "speed_kmh")
+    best = _read_days(spark, out).groupBy("user_id").agg(F.max(F.struct(
+        F.col("top_speed_kmh"), (-F.unix_date("local_date")).alias("neg_day"))).alias("best"))
+    return best.select("user_id", F.date_from_unix_date(-F.col("best.neg_day")).alias("local_date"),
+                       F.col("best.top_speed_kmh").alias("speed_kmh"))
 
 
 def read_parsed_fixes(spark: SparkSession, out: str) -> DataFrame:
