@@ -108,8 +108,10 @@ def late_upload_report(raw: DataFrame, min_delay_h: float) -> DataFrame:
 def client_key(client: Column) -> Column:
     """Normalised client name: trimmed, without case differences, 'unknown' when null or empty."""
     trimmed = F.regexp_replace(client, r"(?U)^\s+|\s+$", "")
-    # Upper case joins letters that lower case keeps apart, such as ß and ss.
-    folded = F.translate(F.lower(F.upper(F.lower(trimmed))), "ς", "σ")
+    # Upper case joins letters that lower case keeps apart, such as ß and ss.  The
+    # step in between also keeps Spark from reducing lower(upper(x)) to lower(x).
+    upper = F.regexp_replace(F.upper(trimmed), "ẞ", "SS")
+    folded = F.translate(F.lower(upper), "ς", "σ")
     return F.when(trimmed.isNull() | (trimmed == ""), F.lit("unknown")).otherwise(folded)
 
 
