@@ -78,17 +78,15 @@ def record(page_id: int | None, url: str | None, html: str, refers_to: int | Non
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Pages with ``refers_to``: the page that holds the same payload, for those that revisit it."""
+def revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """(page_id, payload, refers_to): for pages whose payload another page holds, that page."""
     own = pages.select("page_id", F.sha1("html").alias("payload"),
                        F.octet_length("html").alias("size"))
     stays = own.groupBy("payload").agg(F.max("page_id").alias("response"), F.count("*").alias("n"))
-    revisits = (own.where(F.col("size") >= min_revisit_bytes)
-                .join(stays.where("n > 1"), "payload")
-                .where(F.col("page_id") != F.col("response"))
-                .select("page_id", "payload", F.col("response").alias("refers_to")).distinct())
-    return (pages.withColumn("payload", F.sha1("html"))
-            .join(revisits, ["page_id", "payload"], "left").drop("payload"))
+    return (own.where(F.col("size") >= min_revisit_bytes)
+            .join(stays.where("n > 1"), "payload")
+            .where(F.col("page_id") != F.col("response"))
+            .select("page_id", "payload", F.col("response").alias("refers_to")).distinct())
 
 
 def write_warc(pages: DataFrame, target: str, min_revisit_bytes: int = 0,
@@ -98,14 +96,15 @@ def write_warc(pages: DataFrame, target: str, min_revisit_bytes: int = 0,
     ``target`` must be new, and reachable from every executor.
     """
     spark = pages.sparkSession
-    rows = with_revisits(pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
-                                      whole_text("html").alias("html")), min_revisit_bytes)
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
+                        whole_text("html").alias("html"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         where, folder = fs.FileSystem.from_uri(target)
         where.create_dir(folder, recursive=True)
         task, done = TaskContext.get(), []
         out, state = None, {}
+        current, held_by = None, {}  # of the current page id: payloads that another page holds
 
         def close() -> None:
             if out:
@@ -115,7 +114,14 @@ def write_warc(pages: DataFrame, target: str, min_revisit_bytes: int = 0,
 
         for batch in batches:
             columns = [c.to_pylist() for c in batch.columns]
-            for page_id, url, html, refers_to in zip(*columns):
+            for page_id, url, html, payload, refers_to in zip(*columns):
+                if page_id != current:
+                    current, held_by = page_id, {}
+                if html is None:
+                    held_by[payload] = refers_to
+                    continue
+                refers_to = held_by.get(hashlib.sha1(
+                    html.encode("utf-8", "surrogatepass")).hexdigest()) if held_by else None
                 if not out or state["bytes"] >= roll_bytes:
                     close()
                     name = f"part-{task.partitionId():06d}-{len(done):04d}.warc.gz"
@@ -133,8 +139,11 @@ def write_warc(pages: DataFrame, target: str, min_revisit_bytes: int = 0,
         yield pa.RecordBatch.from_pandas(pd.DataFrame(
             done, columns=[f.split()[0] for f in MANIFEST.split(", ")]), preserve_index=False)
 
-    ordered = (rows.repartitionByRange(shuffle_width(pages), "page_id")
-               .sortWithinPartitions("page_id", "url").select("page_id", "url", "html", "refers_to"))
+    # Revisits travel as rows of their own, ahead of their page, so that pages are shuffled once.
+    ordered = (rows.unionByName(revisits(rows, min_revisit_bytes), allowMissingColumns=True)
+               .repartitionByRange(shuffle_width(pages), "page_id")
+               .sortWithinPartitions("page_id", F.col("html").isNotNull(), "url")
+               .select("page_id", "url", "html", "payload", "refers_to"))
     ordered.mapInArrow(write, MANIFEST).write.parquet(f"{target}/_written")
     written = spark.read.parquet(f"{target}/_written")
 
