@@ -107,13 +107,34 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 10 for i in range(10, 61)} | {3: 3, 5: 3}
 
 
-def test_repeated_lines_match_all_pairs(docs, nothing):
+def lines_repeating_earlier_ones(docs) -> set[tuple]:
     lines = [(key, i, set(words(line))) for key, text in dict(rows_of(docs)).items() if key is not None
              for i, line in enumerate(text.split("\n"))]
     lines = sorted((x for x in lines if len(x[2]) >= 5), key=lambda x: x[:2])
-    want = {x[:2] for n, x in enumerate(lines) for y in lines[:n]
+    return {x[:2] for n, x in enumerate(lines) for y in lines[:n]
             if len(x[2] & y[2]) >= 0.8 * len(x[2] | y[2]) - 1e-9}
-    found = {(r.doc_id, i) for r in line_dedup.repeated_lines(docs).collect() for i in r.removed}
+
+
+def removed_lines(docs) -> set[tuple]:
+    return {(r.doc_id, i) for r in line_dedup.repeated_lines(docs).collect() for i in r.removed}
+
+
+def test_repeated_lines_in_a_large_group_of_close_copies(spark):
+    rng = random.Random(5)
+    line = [f"word{i}" for i in range(14)]
+    texts = []
+    for _ in range(80):  # some differ from the first line too much, but not from each other
+        own = list(line)
+        for _ in range(rng.choice([0, 1, 2, 4])):
+            own[rng.randrange(len(own))] = rng.choice(["red", "blue", "green"])
+        texts.append(" ".join(own))
+    rows = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], DOCS)
+    want = lines_repeating_earlier_ones(rows)
+    assert removed_lines(rows) == want and len(want) < len(texts) - 1
+
+
+def test_repeated_lines_match_all_pairs(docs, nothing):
+    found, want = removed_lines(docs), lines_repeating_earlier_ones(docs)
     assert found == want and want
     clean = line_dedup.drop_repeated_lines(docs)
     assert clean.columns == docs.columns and clean.count() == docs.count()
