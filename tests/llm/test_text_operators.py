@@ -204,6 +204,17 @@ def test_language_model_counts_and_prefers_what_it_has_seen(docs, nothing):
     assert lattice_lm.score_texts(nothing, vocabulary, held_out).count() == 0
 
 
+def test_long_unseen_words_cost_as_much_as_their_spelling(spark):
+    # Invented lines without spaces, in characters that the vocabulary lacks.
+    texts = {0: "a few words", 5: "\U00013000" * 100, 10: "\U00013000" * 200, 15: "\U00013000" * 400}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for training in (F.lit(True), F.col("doc_id") > 0):  # without training texts, and with one
+        found = lattice_lm.score_texts(rows, PieceVocabulary(read_piece_model()), training).collect()
+        score = {r.doc_id: r.score for r in found}
+        assert score[5] - score[10] == pytest.approx(900, abs=1)
+        assert score[10] - score[15] == pytest.approx(1800, abs=1)
+
+
 def test_lattice_sums_over_all_segmentations():
     weights = {"▁": 0.1, "▁a": 0.2, "a": 0.1, "b": 0.2, "ab": 0.3, "ba": 0.1}
     lattice = lattice_lm.Lattice(PieceVocabulary(read_piece_model()), weights)

@@ -39,7 +39,7 @@ from trackscope.llm.pieces import SPACE, PieceVocabulary, read_piece_model
 from trackscope.llm.staging import stage
 
 BURST = 3000
-END = b""  # stands for the end of a text among the words; no word is empty
+END = b""  # stands for the end of a text among the words, and is spelled as the empty word
 # A word is frequent in a kind from this share of all training tokens on, so
 # there are at most 500,000 of them, whatever the corpus.
 FREQUENT_SHARE = 1 / 500_000
@@ -176,7 +176,10 @@ def fit_weights(known: DataFrame, vocabulary: PieceVocabulary) -> dict[str, floa
 
 
 def word_table(texts: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
-    """(kind, word, p, total, own, tokens, types): each word's probability and training counts."""
+    """(kind, word, log_p, total, own, tokens, types): each word's log-probability and training counts.
+
+    Probabilities stay logarithms throughout: a long unseen word's is far below any double.
+    """
     by_kind = stage(count_words(texts), "kind_words")
     totals = stage(by_kind.groupBy("word").agg(F.sum("own").alias("total")), "word_totals")
     spelled_words = totals.where(F.col("word") != END)
@@ -185,8 +188,8 @@ def word_table(texts: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(*lattice_parts)
         for batch in batches:
-            spelling = [math.exp(max(-700.0, lattice.log_probability(w.decode("utf-8", "replace"))))
-                        if w else 0.0 for w in batch.column(0).to_pylist()]
+            spelling = [lattice.log_probability(w.decode("utf-8", "replace"))
+                        for w in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelling, pa.float64())],
                                              ["word", "total", "spelling"])
 
@@ -197,22 +200,27 @@ def word_table(texts: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
                                         F.count_if(F.col("own") > 0).alias("kind_types"))
     tokens, types = F.lit(sizes["tokens"]), F.lit(sizes["types"])
     # One type more than counted, so that without training texts spelling still counts.
-    anywhere = (F.col("total") + (types + 1) * F.col("spelling")) / (tokens + types + 1)
-    here = ((F.col("own") + (F.col("kind_types") + 1) * anywhere)
-            / (F.col("kind_tokens") + F.col("kind_types") + 1))
-    # The end of a text always has a chance; so has a spelling too unlikely for a double.
+    anywhere = log_share(F.col("total"), types + 1, F.col("spelling"), tokens)
+    here = log_share(F.col("own"), F.col("kind_types") + 1, anywhere, F.col("kind_tokens"))
     return stage(by_kind.join(spelled, "word").join(F.broadcast(kinds), "kind")
-                 .select("kind", "word", F.greatest(here, F.lit(1e-300)).alias("p"), "total", "own",
+                 .select("kind", "word", here.alias("log_p"), "total", "own",
                          tokens.alias("tokens"), types.alias("types")), "word_table")
 
 
-def repeated(p: float, times: int) -> float:
+def log_share(count: Column, types: Column, log_p: Column, tokens: Column) -> Column:
+    """Natural logarithm of (count + types * p) / (tokens + types), however small p is."""
+    above = F.when(count > 0, F.ln(count + types * F.exp(log_p))).otherwise(F.ln(types) + log_p)
+    return above - F.ln(tokens + types)
+
+
+def repeated(log_p: float, times: int) -> float:
     """Natural logarithm of the numerators of a word's ``times`` appearances in one text."""
-    a = BURST * p
+    log_a = math.log(BURST) + log_p
     if times == 1:
-        return math.log(a)
+        return log_a
+    a = math.exp(log_a)
     if a < 1e-9:  # (times - 1)! to all the digits there are
-        return math.log(a) + math.lgamma(times)
+        return log_a + math.lgamma(times)
     return math.lgamma(a + times) - math.lgamma(a)
 
 
@@ -237,15 +245,15 @@ def score_texts(docs: DataFrame, vocabulary: PieceVocabulary, held_out: Column,
     frequent: dict[str, dict] = defaultdict(dict)
     often = table.where((F.col("own") >= tokens * FREQUENT_SHARE) & (F.col("own") > 0)
                         | (F.col("word") == END))
-    for column in often.select("kind", "word", "p", "total").toArrow().to_batches():
-        for kind, word, p, total in zip(*(c.to_pylist() for c in column.columns)):
-            frequent[kind][word] = p, total
+    for column in often.select("kind", "word", "log_p", "total").toArrow().to_batches():
+        for kind, word, log_p, total in zip(*(c.to_pylist() for c in column.columns)):
+            frequent[kind][word] = log_p, total
     shared = docs.sparkSession.sparkContext.broadcast(dict(frequent))
     base_below = tokens + types + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once = {kind: {w: (math.log(BURST * p), math.log10((total + 1) / base_below), total > 0, p)
-                       for w, (p, total) in found.items()} for kind, found in shared.value.items()}
+        once = {kind: {w: (repeated(log_p, 1), math.log10((total + 1) / base_below), total > 0, log_p)
+                       for w, (log_p, total) in found.items()} for kind, found in shared.value.items()}
         names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare", "kind"]
         types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         rows, rare, times_rare, ends = [], [], [], [0]
@@ -277,8 +285,8 @@ def score_texts(docs: DataFrame, vocabulary: PieceVocabulary, held_out: Column,
                         rare.append(word)
                         times_rare.append(times)
                         continue
-                    first, plain, is_known, p = seen
-                    score += first if times == 1 else repeated(p, times)
+                    first, plain, is_known, log_p = seen
+                    score += first if times == 1 else repeated(log_p, times)
                     base += times * plain
                     known += times * is_known
                 score -= math.lgamma(BURST + n) - math.lgamma(BURST)
@@ -291,13 +299,13 @@ def score_texts(docs: DataFrame, vocabulary: PieceVocabulary, held_out: Column,
     read = stage(texts.select("doc_id", "text", "held_out").mapInArrow(run, SCORED)
                  .withColumn("row", F.monotonically_increasing_id()), "texts_scored")
     # (a)(a + 1)...(a + times - 1), as a sum of logarithms.
-    a, times = F.col("p") * BURST, F.col("times")
+    log_a, times = F.col("log_p") + math.log(BURST), F.col("times")
     again = F.when(times > 1, F.aggregate(F.sequence(F.lit(1).cast("long"), times - 1), F.lit(0.0),
-                                          lambda total, i: total + F.ln(a + i))).otherwise(0.0)
+                                          lambda total, i: total + F.ln(F.exp(log_a) + i))).otherwise(0.0)
     rare = (read.select("row", "kind", F.inline("rare"))
             .join(table, ["kind", "word"])
             .groupBy("row").agg(
-                F.sum(F.ln(a) + again).alias("rare_score"),
+                F.sum(log_a + again).alias("rare_score"),
                 F.sum(times * F.log10((F.col("total") + 1) / base_below)).alias("rare_base"),
                 F.sum(F.when(F.col("total") > 0, times).otherwise(0)).alias("rare_known")))
     zero = F.lit(0.0)
