@@ -110,7 +110,7 @@ def test_components_of_a_long_chain(spark):
 def lines_repeating_earlier_ones(docs) -> set[tuple]:
     lines = [(key, i, set(words(line))) for key, text in dict(rows_of(docs)).items() if key is not None
              for i, line in enumerate(text.split("\n"))]
-    lines = sorted((x for x in lines if len(x[2]) >= 5), key=lambda x: x[:2])
+    lines = sorted((x for x in lines if x[2]), key=lambda x: x[:2])
     return {x[:2] for n, x in enumerate(lines) for y in lines[:n]
             if len(x[2] & y[2]) >= 0.8 * len(x[2] | y[2]) - 1e-9}
 
@@ -133,6 +133,13 @@ def test_repeated_lines_in_a_large_group_of_close_copies(spark):
     assert removed_lines(rows) == want and len(want) < len(texts) - 1
 
 
+def test_lines_of_few_words_go_when_they_repeat(spark):
+    lines = ["Read more", "echo " * 130, "\u65e5\u672c" * 90, "one two three four", "one two three"]
+    texts = ["\n".join(lines), "\n".join(["", *reversed(lines), "Read less", ""]), "one two three four five"]
+    rows = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], DOCS)
+    assert removed_lines(rows) == {(1, i) for i in range(1, 6)} | {(2, 0)} == lines_repeating_earlier_ones(rows)
+
+
 def test_repeated_lines_match_all_pairs(docs, nothing):
     found, want = removed_lines(docs), lines_repeating_earlier_ones(docs)
     assert found == want and want
