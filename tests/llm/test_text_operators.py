@@ -222,6 +222,14 @@ def test_long_unseen_words_cost_as_much_as_their_spelling(spark):
         assert score[10] - score[15] == pytest.approx(1800, abs=1)
 
 
+def test_probabilities_of_different_texts_sum_to_one_at_most(spark):
+    rows = spark.createDataFrame([(i, "éßøñü"[i % 5]) for i in range(250)] + [(250, "日")],
+                                 "doc_id long, text string")
+    found = lattice_lm.score_texts(rows, PieceVocabulary(read_piece_model()), F.col("doc_id") == 250)
+    shares = {r.text: 10 ** r.score for r in found.join(rows, "doc_id").collect()}
+    assert len(shares) == 6 and 0.5 < sum(shares.values()) * 5 and sum(shares.values()) <= 1
+
+
 def test_lattice_sums_over_all_segmentations():
     weights = {"▁": 0.1, "▁a": 0.2, "a": 0.1, "b": 0.2, "ab": 0.3, "ba": 0.1}
     lattice = lattice_lm.Lattice(PieceVocabulary(read_piece_model()), weights)

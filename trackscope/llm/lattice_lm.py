@@ -10,10 +10,11 @@ end, weighted by how often they were seen:
     P(word | kind) = (count in kind + types in kind * P(word)) / (tokens in kind + types in kind)
 
 The kind of a text is its commonest character beyond ASCII, which tells most
-languages apart.  Within a text, words that came before are likelier to come
+languages apart.  It is part of the text, so it has a probability too: its share
+of the training texts, with a little left for every kind not seen there.  Within a text, words that came before are likelier to come
 again: the k-th time a word of probability p comes, as the i-th token, it has
 probability (k - 1 + B * p) / (i - 1 + B).  A text's score is the sum of the
-base-10 logarithms over its words and its end.
+base-10 logarithms over its kind, its words and its end.
 
 Frequent words are scored where the text is read, from a table whose size is
 bounded by how frequent they are; the others are joined with the word table.
@@ -48,6 +49,8 @@ WRITTEN_WORDS = 100_000
 UNKNOWN_CHARACTER = 1e-9
 RESCALE_EVERY = 24
 
+POSSIBLE_KINDS = 0x110000 - 0x800 - 0x80 + 1  # characters beyond ASCII, or none
+
 BEYOND_ASCII = re.compile(r"[^\x00-\x7f]")
 
 
@@ -60,6 +63,13 @@ def text_kind(text: str) -> str:
     return character if times * 1000 >= len(text) else ""
 
 
+def log_kind_shares(texts: dict[str, int]) -> dict[str, float]:
+    """Natural logarithm of each kind's probability, from its number of training texts."""
+    kinds = sum(n > 0 for n in texts.values()) + 1
+    total = sum(texts.values()) + kinds
+    return {kind: math.log((n + kinds / POSSIBLE_KINDS) / total) for kind, n in texts.items()}
+
+
 class Lattice:
     """Spelling probabilities of words over weighted pieces."""
 
@@ -243,17 +253,21 @@ def score_texts(docs: DataFrame, vocabulary: PieceVocabulary, held_out: Column,
     sizes = table.select("tokens", "types").first()
     tokens, types = sizes or (0, 0)
     frequent: dict[str, dict] = defaultdict(dict)
+    texts_of_kind: dict[str, int] = {}
     often = table.where((F.col("own") >= tokens * FREQUENT_SHARE) & (F.col("own") > 0)
                         | (F.col("word") == END))
-    for column in often.select("kind", "word", "log_p", "total").toArrow().to_batches():
-        for kind, word, log_p, total in zip(*(c.to_pylist() for c in column.columns)):
+    for column in often.select("kind", "word", "log_p", "total", "own").toArrow().to_batches():
+        for kind, word, log_p, total, own in zip(*(c.to_pylist() for c in column.columns)):
             frequent[kind][word] = log_p, total
-    shared = docs.sparkSession.sparkContext.broadcast(dict(frequent))
+            if word == END:
+                texts_of_kind[kind] = own
+    shared = docs.sparkSession.sparkContext.broadcast((dict(frequent), log_kind_shares(texts_of_kind)))
     base_below = tokens + types + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, log_kind = shared.value
         once = {kind: {w: (repeated(log_p, 1), math.log10((total + 1) / base_below), total > 0, log_p)
-                       for w, (log_p, total) in found.items()} for kind, found in shared.value.items()}
+                       for w, (log_p, total) in found.items()} for kind, found in frequent.items()}
         names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare", "kind"]
         types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         rows, rare, times_rare, ends = [], [], [], [0]
@@ -276,7 +290,7 @@ def score_texts(docs: DataFrame, vocabulary: PieceVocabulary, held_out: Column,
                                        batch.column(2).to_pylist()):
                 text = text.as_py()
                 kind, found = text_kind(text), Counter(words(text))
-                n, known, base, score = sum(found.values()) + 1, 0, 0.0, 0.0
+                n, known, base, score = sum(found.values()) + 1, 0, 0.0, log_kind[kind]
                 found[END] = 1
                 frequent_words = once[kind]
                 for word, times in found.items():
