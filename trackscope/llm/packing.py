@@ -58,17 +58,17 @@ def text_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids under a byte-level BPE tokenizer file.
 
     The merges run in tiktoken, which gives the ids of the tokenizers library
-    several times faster.  Special tokens in a text are ordinary text.
+    several times faster.  As there, an added token in a text gets its own id.
     """
     import tiktoken
 
     spec = json.loads(tokenizer_json)
-    special = {t["content"] for t in spec.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     alphabet = byte_alphabet()
     ranks = {bytes(alphabet[c] for c in piece): i
              for piece, i in spec["model"]["vocab"].items() if piece not in special}
-    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.asarray(encoding.encode_ordinary(text), dtype="<u4")
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: np.asarray(encoding.encode(text, allowed_special="all"), dtype="<u4")
 
 
 class Packer:
