@@ -31,10 +31,10 @@ BLOCK = 1 << 12  # bins that are counted together
 PART = 1 << 18  # characters hashed at a time
 # Documents of each label that are learned from, at most; one in five of them
 # fits the curve.
-LEARN_DOCS = 10_000
+LEARN_DOCS = 5_000
 CURVE_SHARE = 0.2
 # Standard errors by which a bin's share of toxic texts must differ from the average.
-EVIDENCE = 4.0
+EVIDENCE = 6.0
 PULL = 1e-3
 STEPS = 150
 TOXIC_FROM = 0.5
