@@ -68,3 +68,9 @@ def localize(fixes: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFr
 def localized_fixes(raw: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
     """Valid raw fixes with UTC and local time columns (see :func:`localize`)."""
     return localize(valid_fixes(raw), offset_hours)
+
+
+def positioned(fixes: DataFrame) -> DataFrame:
+    """Fixes whose latitude and longitude are finite numbers."""
+    lat, lon = F.abs("latitude"), F.abs("longitude")
+    return fixes.where((lat < float("inf")) & (lon < float("inf")))

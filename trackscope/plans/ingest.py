@@ -19,6 +19,11 @@ from trackscope.plans.stores import merge_by_key, read_latest
 from trackscope.plans.workspace import new_run_dir
 from trackscope.sources.lines import PARSED_COLUMNS, classify_lines
 from trackscope.sources.tables import read_fix_lines
+from trackscope.sources.track_folder import list_files, read_lines
+
+
+REASONS = ["field_count", "bad_number", "bad_time", "out_of_range"]
+OUTCOME_SCHEMA = "file_name string, ts_utc timestamp_ntz, status string"
 
 
 @dataclass(frozen=True)
@@ -37,6 +42,16 @@ class IngestedLines:
         return (spark.read.parquet(self.path).where(~F.col("status").isin("good", "skip"))
                 .select("file_name", "line_no", "line", F.col("status").alias("reason")))
 
+    def report(self, spark: SparkSession, files: DataFrame) -> DataFrame:
+        """One row per file of ``files``: good lines, lines rejected for each reason, and the time span."""
+        good = F.col("status") == "good"
+        found = spark.read.schema(OUTCOME_SCHEMA).parquet(self.path).groupBy("file_name").agg(
+            F.count_if(good).alias("fixes"),
+            *[F.count_if(F.col("status") == reason).alias(reason) for reason in REASONS],
+            F.min(F.when(good, F.col("ts_utc"))).alias("first_fix_utc"),
+            F.max(F.when(good, F.col("ts_utc"))).alias("last_fix_utc"))
+        return files.join(found, "file_name", "left").fillna(0, ["fixes", *REASONS])
+
 
 def ingest_lines(lines: DataFrame, path: str) -> IngestedLines:
     """Classify ``lines`` and write them to ``path`` partitioned by outcome.
@@ -74,6 +89,16 @@ def lines_to_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
     return days.select("user_id", "local_date", "distance_km")
 
 
+def ingest_track_folder(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Take in all track files below ``folder`` and report per file what was taken in.
+
+    Good lines become typed fixes and rejected ones a quarantine with file, text and
+    reason; :class:`IngestedLines` of ``path`` reads both.
+    """
+    ingested = ingest_lines(read_lines(spark, folder), path or new_run_dir(spark, "ingest_track_folder"))
+    return ingested.report(spark, list_files(spark, folder))
+
+
 STORE_KEY = ["file_name", "line_no"]
 
 

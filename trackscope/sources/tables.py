@@ -1,4 +1,4 @@
-"""Explicit schemas and readers for the three raw tables.
+"""Explicit schemas and readers for the raw tables.
 
 Every read states its schema: inference costs an extra pass over the data and
 guesses wrong types for the time-of-day text.
@@ -22,6 +22,9 @@ GPS_FIXES_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+# Recordings of worn loggers: the fields of a point file, without an upload batch.
+LOGGER_FIXES_SCHEMA = T.StructType(GPS_FIXES_SCHEMA.fields[:8])
+
 UPLOAD_BATCHES_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("user_id", T.LongType()),
@@ -48,6 +51,11 @@ def read_gps_fixes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(GPS_FIXES_SCHEMA).parquet(table_path(folder, "gps_fixes"))
 
 
+def read_logger_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixes of loggers that users wear for days on end."""
+    return spark.read.schema(LOGGER_FIXES_SCHEMA).parquet(table_path(folder, "logger_fixes"))
+
+
 def read_upload_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The upload manifest, one row per uploaded track file."""
     return spark.read.schema(UPLOAD_BATCHES_SCHEMA).parquet(table_path(folder, "upload_batches"))
