@@ -1,14 +1,5 @@
 """Intermediate tables in the cluster's shared folder, so that a lost executor costs no rework."""
 
-from __future__ import annotations
+from trackscope.plans.workspace import stage
 
-from pyspark.sql import DataFrame
-
-from trackscope.plans.workspace import new_run_dir
-
-
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` and read it back: it is computed once, and its history is cut there."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stage"]
