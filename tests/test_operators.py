@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trackscope.functions.geo import haversine_km
 from trackscope.operators import activity, extremes, movement, quality
 from trackscope.operators.localize import localize, localized_fixes
+from trackscope.plans.workspace import stage
 from trackscope.sources.tables import GPS_FIXES_SCHEMA
 
 D = dt.date
@@ -238,8 +239,8 @@ def test_plans_stay_in_the_jvm_and_windows_have_keys(edge):
                movement.daily_distance(legs), extremes.southernmost_users(edge)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
-    window_plan = _plan(legs)
-    assert "Window [" in window_plan
+    window_plan = _plan(movement.point_legs(edge))
+    assert window_plan.count("Window [") == 1
     assert "SinglePartition" not in window_plan
 
 
@@ -306,3 +307,33 @@ def test_client_names_that_differ_in_case_only_are_one_client(spark):
     names = spark.createDataFrame([("Straße 1",), ("STRASSE 1 ",), ("ΟΔΟΣ",), ("οδος",), (None,)], "c string")
     found = [r[0] for r in names.select(quality.client_key(F.col("c"))).collect()]
     assert found[0] == found[1] and found[2] == found[3] and found[4] == "unknown"
+
+
+@pytest.mark.parametrize("job", ["trajectory_legs", "leg_speeds", "leg_speeds_measured"])
+def test_leg_listings_run_their_window_once(spark, monkeypatch, job):
+    import os
+
+    from trackscope.plans import batch
+
+    plans = []
+
+    def recorded(df, name):
+        plans.append(_plan(df))
+        return stage(df, name)
+
+    monkeypatch.setattr(movement, "stage", recorded)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plans.append(_plan(getattr(batch, job)(spark, folder)))
+    assert sum(plan.count("Window [") for plan in plans) == 1
+
+
+def test_report_reads_the_localized_fixes_once(spark, monkeypatch, edge, scratch_dir):
+    from trackscope.operators import summaries
+    from trackscope.plans import report
+
+    calls = []
+    table = summaries.user_day_table
+    monkeypatch.setattr(summaries, "user_day_table", lambda local: calls.append(_plan(local)) or table(local))
+    plan = _plan(report.report_from_local(spark, edge, f"{scratch_dir}/report"))
+    assert len(calls) == 1 and calls[0].count("FileScan") == 1 and "localized_fixes" not in plan.replace(
+        "localized_fixes AS section", "")

@@ -29,20 +29,20 @@ def user_week_counts(local: DataFrame) -> DataFrame:
                         week_start(F.col("week_index")).alias("week_start"), "fixes")
 
 
-def active_days(local: DataFrame, min_points: int = 5) -> DataFrame:
-    """Per user, local dates with at least ``min_points`` fixes (users with one)."""
-    return (user_day_counts(local).where(F.col("fixes") >= min_points)
-            .groupBy("user_id").agg(F.count(F.lit(1)).alias("active_days")))
-
-
-def top_active_users(local: DataFrame, min_points: int = 5, k: int = 5) -> DataFrame:
-    """The ``k`` users with the most active days, ties by smaller user id.
+def most_active(day_counts: DataFrame, min_points: int = 5, k: int = 5) -> DataFrame:
+    """The ``k`` users with the most days of at least ``min_points`` fixes, ties by smaller user id.
 
     ``orderBy`` next to ``limit`` plans a per-partition top-k
     (``TakeOrderedAndProject``) instead of a full sort.
     """
-    return (active_days(local, min_points)
-            .orderBy(F.desc("active_days"), F.asc("user_id")).limit(k))
+    active = (day_counts.where(F.col("fixes") >= min_points)
+              .groupBy("user_id").agg(F.count(F.lit(1)).alias("active_days")))
+    return active.orderBy(F.desc("active_days"), F.asc("user_id")).limit(k)
+
+
+def top_active_users(local: DataFrame, min_points: int = 5, k: int = 5) -> DataFrame:
+    """:func:`most_active` of localized fixes."""
+    return most_active(user_day_counts(local), min_points, k)
 
 
 def busy_weeks(local: DataFrame, more_than: int = 100) -> DataFrame:

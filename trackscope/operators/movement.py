@@ -22,6 +22,7 @@ from trackscope.functions.geo import EARTH_RADIUS_KM, haversine_km
 from trackscope.functions.timecols import epoch_seconds
 from trackscope.operators.activity import DAY_KEY
 from trackscope.operators.ranking import shuffle_partitions
+from trackscope.plans.workspace import stage
 
 LEG_COLUMNS = [
     "user_id", "local_date", "leg_index", "ts_utc", "latitude", "longitude",
@@ -134,8 +135,11 @@ def trajectory_legs(local: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> Dat
     plus ``prev_ts_utc``.  ``leg_index`` counts 1, 2, ... within the user-day;
     ``duration_s`` is whole seconds and never negative.  Repeated fixes give
     zero-length, zero-duration legs (see :func:`point_legs`).
+
+    The legs between distinct points are written once, as both the real legs and
+    those between copies come from them.
     """
-    points = point_legs(local, radius_km)
+    points = stage(point_legs(local, radius_km), "point_legs")
     moves = points.where(F.col("position") >= 1).select(
         *DAY_KEY, F.col("position").cast("int").alias("leg_index"), "ts_utc", "latitude",
         "longitude", "prev_latitude", "prev_longitude", "distance_km", "duration_s",

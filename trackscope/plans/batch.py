@@ -2,7 +2,8 @@
 
 Each job takes a Spark session and the folder holding the tables
 (``gps_fixes.parquet``, ``upload_batches.parquet``, ``fix_lines.parquet``)
-and returns a lazy DataFrame with the job's answer.  No job runs an action.
+and returns a DataFrame with the job's answer.  Only jobs that write a table run
+an action: ``localize_fixes`` and the row-level leg listings.
 """
 
 from __future__ import annotations

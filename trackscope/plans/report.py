@@ -1,8 +1,7 @@
 """The whole trajectory report: localize once, then answer all seven questions.
 
-The localized fixes and the per user-day leg summary are each written once
-to the run folder and every answer reads them from there, so the raw input is
-parsed once and the lineage of each answer is short.  The answers are
+The localized fixes are written once and read once: that pass makes a table of
+user-days, from which every answer is derived.  The answers are
 written as separate tables and also returned together in one long table:
 
 ``section, position, user_id, local_date, value``
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from trackscope.operators import activity, extremes, movement
+from trackscope.operators import activity, extremes, movement, summaries
 from trackscope.operators.localize import localize, localized_fixes
 from trackscope.plans.ingest import ingest_lines
 from trackscope.plans.workspace import new_run_dir
@@ -46,30 +45,40 @@ def _section(df: DataFrame, section: str, value: str, date: str | None = None,
         F.col(value).cast("double").alias("value"))
 
 
+def answers_from_days(days: DataFrame) -> dict[str, DataFrame]:
+    """The report's answers from :func:`~trackscope.operators.summaries.user_day_table` rows."""
+    weeks = summaries.weekly_user_summary(days).where("busy")
+    # A day's lowest and highest values stand for all of its fixes.
+    lows = days.select("user_id", "local_date", F.col("min_latitude").alias("latitude"))
+    heights = days.select("user_id", "local_date",
+                          F.explode(F.array("min_alt_ft", "max_alt_ft")).alias("altitude"))
+    moved = days.where("legs is not null")
+    return {
+        "active_users": activity.most_active(days),
+        "busy_weeks": weeks.groupBy("user_id").agg(F.count("*").alias("busy_weeks")),
+        "southernmost": extremes.southernmost_users(lows),
+        "altitude_spans": extremes.top_altitude_spans(heights),
+        "farthest_day": movement.farthest_day(moved),
+        "total_distance": movement.total_distance(moved),
+        "fastest_day": movement.fastest_day_of(moved),
+    }
+
+
 def report_from_local(spark: SparkSession, local: DataFrame, out: str) -> DataFrame:
     """Write the seven answers for ``local`` fixes under ``out`` and return them together.
 
     ``out`` must be a new folder; nothing already there is replaced.
     """
     local.write.mode("errorifexists").parquet(f"{out}/localized_fixes")
-    local = spark.read.parquet(f"{out}/localized_fixes")
-    movement.day_leg_summary(movement.point_legs(local)).write.mode("errorifexists").parquet(
-        f"{out}/day_moves")
-    days = spark.read.parquet(f"{out}/day_moves")
-    answers = {
-        "active_users": activity.top_active_users(local),
-        "busy_weeks": activity.busy_weeks(local),
-        "southernmost": extremes.southernmost_users(local),
-        "altitude_spans": extremes.top_altitude_spans(local),
-        "farthest_day": movement.farthest_day(days),
-        "total_distance": movement.total_distance(days),
-        "fastest_day": movement.fastest_day_of(days),
-    }
+    summaries.user_day_table(spark.read.parquet(f"{out}/localized_fixes")).write.mode(
+        "errorifexists").parquet(f"{out}/user_days")
+    days = spark.read.parquet(f"{out}/user_days")
+    answers = answers_from_days(days)
     for name, df in answers.items():
         df.write.mode("errorifexists").parquet(f"{out}/{name}")
     read = {name: spark.read.parquet(f"{out}/{name}") for name in answers}
     total = read["total_distance"].select(F.lit(None).cast("bigint").alias("user_id"), "total_km")
-    fix_count = local.agg(F.count(F.lit(1)).alias("fixes")).select(
+    fix_count = days.agg(F.coalesce(F.sum("fixes"), F.lit(0)).alias("fixes")).select(
         F.lit(None).cast("bigint").alias("user_id"), "fixes")
     parts = [
         _section(fix_count, "localized_fixes", "fixes"),
