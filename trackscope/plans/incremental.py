@@ -15,6 +15,10 @@ load that has no commit, oldest first.  A stop anywhere leaves either no
 commit (the load is redone whole) or a commit (the load is skipped), so
 nothing is lost or loaded twice, and a rerun with nothing new adds no rows.
 Readers only see committed loads.
+
+Two more folders serve upkeep (:mod:`trackscope.plans.upkeep`): ``packed/`` holds the
+rows of many loads in few files and stands in for them once complete, and
+``erased/`` the ids of withdrawn users, whom loads skip and readers never see.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from trackscope.operators import movement
 from trackscope.operators.localize import localized_fixes
 from trackscope.operators.ranking import global_row_number
 from trackscope.plans.stores import merge_by_key, overwrite_partitions, read_latest
-from trackscope.plans.workspace import new_run_dir, path_exists
+from trackscope.plans.workspace import folders_in, made, new_run_dir, path_exists
 from trackscope.sources.tables import read_gps_fixes
 
 STORE_COLUMNS = ["user_id", "batch_id", "latitude", "longitude", "altitude", "ts_utc",
@@ -61,6 +65,35 @@ class FixStore:
     def commits_path(self) -> str:
         return f"{self.root}/commits"
 
+    @property
+    def packed_path(self) -> str:
+        return f"{self.root}/packed"
+
+    @property
+    def erased_path(self) -> str:
+        return f"{self.root}/erased"
+
+    def packed(self, spark: SparkSession) -> list[str]:
+        """Complete folders of packed loads, which together cover the first loads without a gap.
+
+        Names hold the first and last load and a version; of those that start at
+        the same load, the one that reaches furthest counts, then the latest.
+        """
+        done = [name for name in folders_in(spark, self.packed_path)
+                if path_exists(spark, f"{self.packed_path}/{name}/_SUCCESS")]
+        best = {name.split("-")[0]: name for name in done}  # names are sorted
+        found, start = [], 0
+        while name := best.get(f"{start:09d}"):
+            found.append(name)
+            start = last_load(name) + 1
+        return found
+
+    def erased_users(self, spark: SparkSession) -> DataFrame | None:
+        """(user_id) of withdrawn users, or None if there are none."""
+        if not path_exists(spark, self.erased_path):
+            return None
+        return spark.read.schema("user_id bigint").parquet(self.erased_path)
+
     def committed_loads(self, spark: SparkSession) -> list[int]:
         """Ids of finished loads (one row per load, so small)."""
         if not path_exists(spark, self.commits_path):
@@ -85,8 +118,25 @@ class FixStore:
         last = up_to_load if up_to_load is not None else max(self.committed_loads(spark), default=None)
         if last is None:
             return spark.createDataFrame([], localized_store_schema())
-        return (spark.read.schema(localized_store_schema()).parquet(self.fixes_path)
-                .where(F.col("load_id") <= last))
+        packed = self.packed(spark)
+        start = last_load(packed[-1]) + 1 if packed else 0
+        rows = self.read(spark, self.fixes_path).where(F.col("load_id").between(start, last))
+        if packed:
+            rows = rows.union(self.read(spark, *[f"{self.packed_path}/{name}" for name in packed])
+                              .where(F.col("load_id") <= last))
+        return self.without_erased(spark, rows)
+
+    def read(self, spark: SparkSession, *paths: str) -> DataFrame:
+        return spark.read.schema(localized_store_schema()).parquet(*paths)
+
+    def without_erased(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
+        erased = self.erased_users(spark)
+        return rows if erased is None else rows.join(erased, "user_id", "left_anti").select(*rows.columns)
+
+
+def last_load(name: str) -> int:
+    """The last load that a folder of packed loads covers."""
+    return int(name.split("-")[1])
 
 
 def localized_store_schema() -> T.StructType:
@@ -144,9 +194,10 @@ def run_loads(spark: SparkSession, raw: DataFrame, store: FixStore,
                                               F.timestamp_micros(F.lit(last)))
         rows = (raw.where(window)
                 .join(F.broadcast(planned.select("batch_id")), "batch_id", "left_semi"))
-        local = (localized_fixes(rows).select(*STORE_COLUMNS)
+        local = (store.without_erased(spark, localized_fixes(rows)).select(*STORE_COLUMNS)
                  .withColumn("load_id", F.lit(load_id))
                  .sortWithinPartitions("local_date", "user_id", "ts_utc"))
+        made(f"{store.fixes_path}/load_id={load_id}")
         overwrite_partitions(local, store.fixes_path, "load_id")
         if after_load is not None:
             after_load(spark, store, load_id)

@@ -15,7 +15,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackscope.plans.workspace import path_exists
+from trackscope.plans.workspace import folders_in, made, path_exists
 
 # Versions after which the next merge also carries over all earlier rows.
 VERSIONS_BETWEEN_WHOLE_TABLES = 16
@@ -24,12 +24,11 @@ VERSION_FOLDER = re.compile(r"v(\d{9})(-whole)?")
 
 def _folders(spark: SparkSession, path: str) -> list[str]:
     """Version folders under ``path``, complete or not, oldest first."""
-    if not path_exists(spark, path):
-        return []
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in files.listStatus(root)]
-    return sorted(name for name in names if VERSION_FOLDER.fullmatch(name))
+    return [name for name in folders_in(spark, path) if VERSION_FOLDER.fullmatch(name)]
+
+
+def _next_number(names: list[str]) -> int:
+    return int(VERSION_FOLDER.fullmatch(names[-1])[1]) + 1 if names else 0
 
 
 def _current(spark: SparkSession, path: str) -> list[str]:
@@ -45,13 +44,24 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     Of updates that share a key the greatest row stays, so a key never has two rows.
     """
     current = _current(spark, path)
-    names = _folders(spark, path)
-    number = int(VERSION_FOLDER.fullmatch(names[-1])[1]) + 1 if names else 0
+    number = _next_number(_folders(spark, path))
     rows, suffix = updates.withColumn("version", F.lit(number).cast("long")), ""
     if len(current) >= VERSIONS_BETWEEN_WHOLE_TABLES:
         kept = _rows(spark, path, current, None)
         rows, suffix = rows.unionByName(kept.select(*rows.columns)), "-whole"
-    _latest(rows, keys).write.parquet(f"{path}/v{number:09d}{suffix}")
+    _latest(rows, keys).write.parquet(made(f"{path}/v{number:09d}{suffix}"))
+
+
+def rewrite_without(spark: SparkSession, path: str, keys: list[str], unwanted: DataFrame) -> None:
+    """Write the whole table anew, without the rows that match ``unwanted`` on its columns."""
+    if current := _current(spark, path):
+        rows = _latest(_rows(spark, path, current, None), keys).join(unwanted, unwanted.columns, "left_anti")
+        rows.write.parquet(made(f"{path}/v{_next_number(_folders(spark, path)):09d}-whole"))
+
+
+def replaced_versions(spark: SparkSession, path: str) -> list[str]:
+    """Version folders that readers no longer use."""
+    return [f"{path}/{name}" for name in sorted({*_folders(spark, path)} - {*_current(spark, path)})]
 
 
 def read_latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:

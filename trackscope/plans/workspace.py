@@ -45,6 +45,35 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Folders that this process has written itself, and so may remove.
+_made: set[str] = set()
+
+
+def made(path: str) -> str:
+    """Note that this process writes the folder ``path``."""
+    _made.add(path)
+    return path
+
+
+def remove_if_made(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this process has written; any other is left alone, and False returned."""
+    if path not in _made:
+        return False
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    _made.discard(path)
+    return True
+
+
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in ``path``, sorted; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in files.listStatus(root))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that Spark writes to."""
     jvm = spark.sparkContext._jvm
