@@ -106,10 +106,11 @@ def erase_users(spark: SparkSession, store: FixStore, daily_path: str, user_ids:
     return remove_replaced(spark, store, daily_path)
 
 
-def compact_fix_store(spark: SparkSession, folder: str, batches_per_load: int = 50) -> DataFrame:
-    """Fill a fix store in many loads, packing it halfway and at the end, and return its fixes."""
+def compact_fix_store(spark: SparkSession, folder: str, loads: int = 6) -> DataFrame:
+    """Fill a fix store in ``loads`` loads, packing it on the way and at the end, and return its fixes."""
     store, raw = FixStore(new_run_dir(spark, "compact_fix_store")), read_gps_fixes(spark, folder)
-    run_loads(spark, raw, store, batches_per_load, max_loads=2)
+    batches_per_load = -(-raw.select("batch_id").distinct().count() // loads) or 1
+    run_loads(spark, raw, store, batches_per_load, max_loads=loads // 2)
     compact(spark, store)
     run_loads(spark, raw, store, batches_per_load)
     compact(spark, store)
