@@ -154,7 +154,8 @@ def test_packing_loses_no_token_and_hardly_pads(docs, nothing):
     content = packing.read_tokenizer()
     reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     odd = docs.union(docs.sparkSession.createDataFrame(
-        [(900, "a <|endoftext|> 日本​  \r\n\r\n it's 123", "", 0), (901, "aé" * 9000, "", 0)], DOCS)).coalesce(2)
+        [(900, "a <|endoftext|> 日本​  \r\n\r\n it's 123", "", 0), (901, "aé" * 9000, "", 0),
+         (902, "a" + " " * 1_000_000 + "b", "", 0)], DOCS)).coalesce(2)
     pieces = packing.pack(odd, content).collect()
     joined: dict = {}
     for p in sorted(pieces, key=lambda p: (p.start, p.sequence_id)):

@@ -61,6 +61,7 @@ def text_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     several times faster.  As there, an added token in a text gets its own id.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     spec = json.loads(tokenizer_json)
     special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
@@ -68,7 +69,15 @@ def text_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     ranks = {bytes(alphabet[c] for c in piece): i
              for piece, i in spec["model"]["vocab"].items() if piece not in special}
     encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: np.asarray(encoding.encode(text, allowed_special="all"), dtype="<u4")
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            ids = encoding.encode(text, allowed_special="all")
+        except ValueError:  # its patterns give up on very long runs of white space
+            ids = Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, dtype="<u4")
+
+    return encode
 
 
 class Packer:

@@ -29,7 +29,9 @@ from trackscope.llm.pieces import SPACE, PieceVocabulary, read_piece_model
 
 # No piece goes on past the end of a word, so texts are encoded word by word.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# What each Python worker remembers: at most about 100 MB of words and 40 MB of pairs of pieces.
 REMEMBERED_WORDS = 400_000
+REMEMBERED_PAIRS = 1 << 17
 
 
 class PieceCodec:
@@ -37,7 +39,7 @@ class PieceCodec:
         self.vocabulary = PieceVocabulary(model)
         self.by_word = all(SPACE not in p.lstrip(SPACE) for p in self.vocabulary.text)
         self.automaton = self.vocabulary.matcher()
-        self.follows = lru_cache(maxsize=1 << 20)(self._follows)
+        self.follows = lru_cache(maxsize=REMEMBERED_PAIRS)(self._follows)
         self.known: dict[str, list[int]] = {}
 
     def encode(self, text: str) -> list[int]:
