@@ -14,6 +14,7 @@ from pyspark.sql import Window
 from trackscope.functions.geo import haversine_km
 from trackscope.functions.timecols import epoch_seconds
 from trackscope.operators.localize import positioned
+from trackscope.plans.workspace import stage
 
 POINT = ["ts_utc", "latitude", "longitude"]
 
@@ -56,8 +57,9 @@ def user_trips(fixes: DataFrame, max_pause_min: float) -> DataFrame:
     points = (positioned(fixes).groupBy("user_id", F.to_date("ts_utc").alias("day"), *POINT)
               .agg(F.count("*").alias("fixes"))
               .select(*day, point.alias("first"), point.alias("last"), "fixes", F.lit(0.0).alias("distance_km")))
-    pieces = _joined(points, day, 60 * max_pause_min).withColumn(
-        "pieces", F.max("piece").over(Window.partitionBy(*day)))
+    # Written once, as both the inner pieces and those at the ends of days come from them.
+    pieces = stage(_joined(points, day, 60 * max_pause_min).withColumn(
+        "pieces", F.max("piece").over(Window.partitionBy(*day))), "trip_pieces")
     inner = (F.col("piece") > 1) & (F.col("piece") < F.col("pieces"))
     columns = ["user_id", "first", "last", "fixes", "distance_km"]
     trips = (pieces.where(inner).select(*columns)
