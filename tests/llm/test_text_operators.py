@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -76,6 +78,21 @@ def test_exact_duplicates_keep_the_largest_id_and_remember(spark, docs, nothing)
     assert exact_dedup.add_to_index(nothing, exact_dedup.new_index_name(), buckets=2).count() == 0
 
 
+def test_two_batches_give_the_groups_of_one(docs, nothing):
+    found = exact_dedup.add_in_two_batches(docs, exact_dedup.new_index_name()).collect()
+    by_text: dict = {}
+    for key, text in rows_of(docs):
+        lowered = text.encode().lower()
+        by_text.setdefault(hashlib.sha256(lowered).hexdigest(), []).append(key)
+    assert len(found) == docs.count()
+    for r in found:
+        own = by_text[r.text_sha256]
+        assert r.doc_id in own and r.group_size == len(own)
+        assert r.keep_id == max((k for k in own if k is not None), default=None)
+        assert r.kept == (r.doc_id == r.keep_id)
+    assert exact_dedup.add_in_two_batches(nothing, exact_dedup.new_index_name()).count() == 0
+
+
 @pytest.mark.parametrize("part_classes", [1000, 2])
 def test_near_duplicate_groups_match_all_pairs(docs, nothing, part_classes):
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -95,6 +112,15 @@ def test_near_duplicate_groups_match_all_pairs(docs, nothing, part_classes):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("part_classes", [1000, 2])
+def test_texts_that_share_an_id_link_their_groups(spark, part_classes):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (2, a + " more"), (2, b), (2, b), (3, b + " more"), (4, c), (5, c), (5, "c " + b), (6, "lone")]
+    found = near_dedup.find_groups(spark.createDataFrame(rows, "id long, text string"), part_classes)
+    assert sorted((r.id, r.component_id) for r in found.collect()) == \
+        [(1, 1), (2, 1), (2, 1), (2, 1), (3, 1), (4, 1), (5, 1), (5, 1), (6, 6)]
+
+
 def test_dropping_near_duplicates_keeps_columns_and_rows_without_id(docs):
     left = near_dedup.drop_near_duplicates(docs)
     assert left.columns == docs.columns and left.where("doc_id is null").count() == 1
@@ -116,7 +142,16 @@ def lines_repeating_earlier_ones(docs) -> set[tuple]:
 
 
 def removed_lines(docs) -> set[tuple]:
-    return {(r.doc_id, i) for r in line_dedup.repeated_lines(docs).collect() for i in r.removed}
+    return {(r.document.id, i) for r in line_dedup.repeated_lines(docs).collect() for i in r.removed}
+
+
+def test_texts_that_share_an_id_lose_only_their_own_lines(spark):
+    first, second = "one two three four five six", "a line that no other document has"
+    rows = spark.createDataFrame([(1, first, "", 0), (2, f"x y z\n{first}", "", 0), (2, f"u v w\n{second}", "", 0),
+                                  (2, f"u v w\n{second}", "", 0)], DOCS).withColumn("removed", F.lit(1))
+    left = line_dedup.drop_repeated_lines(rows)
+    assert sorted(r.text for r in left.collect()) == [first, f"u v w\n{second}", f"u v w\n{second}", "x y z"]
+    assert left.columns == rows.columns
 
 
 def test_repeated_lines_in_a_large_group_of_close_copies(spark):
@@ -186,6 +221,8 @@ def test_quality_scores_tell_junk_from_prose(spark, nothing):
     assert right >= 0.9 * len(held_out) and 0 <= found[9999] <= 1
     unlabelled = quality.fit_quality(rows, labels.limit(0))
     assert quality.score_quality(rows, unlabelled).where("score = 1").count() == rows.count()
+    elsewhere = quality.fit_quality(rows, labels.withColumn("doc_id", F.col("doc_id") + 100_000))
+    assert quality.score_quality(rows, elsewhere).where("score = 1").count() == rows.count()
     assert quality.score_quality(nothing, model).count() == 0
 
 
@@ -279,11 +316,39 @@ def test_strict_spans_match_plain_patterns(spark):
                 "card": 13 <= len(number) <= 19 and sum(twice) % 10 == 0, "phone": 9 <= len(number) <= 15}[kind]
 
     for r in personal_data.find_personal_data(rows).collect():
-        want = [(k, m.start(), m.end()) for k, p in PLAIN.items() for m in re.finditer(p, r.text or "") if fits(k, m[0])]
+        want = [(k, m.start(), m.end()) for k, p in PLAIN.items() for m in re.finditer(p, r.doc.text or "") if fits(k, m[0])]
         assert [tuple(s) for s in r.strict] == want
         assert {tuple(s) for s in r.spans} >= set(want)
 
 
+def test_cards_side_by_side_are_found(spark):
+    # Public test numbers, and numbers with a wrong check digit; side by side, two read as one long number.
+    good = ["4111 1111 1111 1111", "5500 0000 0000 0004", "3400 0000 0000 0067", "6011 0000 0000 0004"]
+    texts = [f"card {good[i % 4]}, paid" if i % 2 else f"order 1234 5678 9012 34{i % 90 + 10}, sent" for i in range(400)]
+    texts += ["cards 4111 1111 1111 1111 5500 0000 0000 0004, paid"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    last = personal_data.find_personal_data(rows).where("doc.doc_id = 400").first()
+    assert not last.strict and [tuple(s) for s in last.spans] == [("card", 6, 25), ("card", 26, 45)]
+
+
+def test_many_numbers_in_one_text_take_linear_time(spark):
+    def seconds(n: int) -> float:
+        rows = spark.createDataFrame([(1, "4111111111111111, 1.2.3.4; " * n + "7" * n)], "doc_id long, text string")
+        start = time.monotonic()
+        (found,) = personal_data.find_personal_data(rows).collect()
+        assert len(found.strict) == 2 * n and found.strict[n - 1].start == 27 * (n - 1) + 18
+        return time.monotonic() - start
+
+    seconds(1000)
+    short = seconds(8000)
+    assert seconds(16_000) < 3 * short + 2
+
+
+def test_columns_of_any_name_survive_redaction(spark):
+    rows = spark.createDataFrame([(1, "mail a@b.de", 2, 3, 4, 5)], "doc_id long, text string, row int, strict int, spans int, doc int")
+    assert personal_data.redact(rows).collect() == [(1, "mail [EMAIL]", 2, 3, 4, 5)]
+
+
 def test_redaction_names_the_kind_and_keeps_the_rest(docs, nothing, spark):
     rows = spark.createDataFrame([(1, "é mail a@b.de or 1.2.3.4, bye", "", 0), (2, None, "", 0)], DOCS)
     assert [r.text for r in personal_data.redact(rows).orderBy("doc_id").collect()] == \
@@ -309,6 +374,14 @@ def test_archives_read_back_whole(spark, scratch_dir):
     assert warc.read_warc(spark, f"file://{scratch_dir}/b").count() == 0
 
 
+def test_equal_pages_give_equal_archives(spark, scratch_dir):
+    rows = [(i % 90, f"http://x/{i}", t) for i, t in enumerate(some_texts())]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    first, second = (sorted(map(tuple, warc.write_warc(pages, f"file://{scratch_dir}/{name}", roll_bytes=2000).collect()))
+                     for name in "ab")
+    assert first == second and len(first) > 8
+
+
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 4) / 16]) for i in range(300)]
@@ -324,6 +397,16 @@ def test_top_k_matches_all_products(spark):
         assert sorted(found[q]) == [(n, i, -s) for n, (s, i) in enumerate(scores, 1)]
 
 
+def test_rows_that_share_an_id_find_each_other(spark):
+    rows = [(50, [1.0, 0.0]), (50, [1.0, 0.0]), (50, [0.5, 0.0]), (7, [0.75, 0.0]), (8, [0.25, 1.0])]
+    found = topk.top_k(topk.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")),
+                       F.col("vec_id") == 50, k=3).collect()
+    lists = sorted((r["rank"], r.vec_id, r.score) for r in found)
+    one = [(1, 50, 65536), (2, 7, 49152), (3, 50, 32768)]  # of either of the equal rows
+    other = [(1, 50, 32768), (2, 50, 32768), (3, 7, 24576)]
+    assert lists == sorted(one + one + other)
+
+
 def test_folds_follow_the_checksum(spark):
     from trackscope.llm.columns import fold
 

@@ -59,6 +59,19 @@ def _append_new(spark: SparkSession, groups: DataFrame, index: str, buckets: int
      .bucketBy(buckets, "text_sha256").sortBy("text_sha256").saveAsTable(index))
 
 
+def add_in_two_batches(docs: DataFrame, index: str) -> DataFrame:
+    """Add the larger half of the ids first, so that the largest id of each text stays.
+
+    The second batch meets the first in the index; group sizes count both.
+    """
+    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    later = F.coalesce(F.col("doc_id") >= F.lit(middle), F.lit(False))
+    found = add_to_index(docs.where(later), index).union(add_to_index(docs.where(~later), index))
+    sizes = stage(found.groupBy("text_sha256").agg(F.count("*").alias("group_size")), "text_group_sizes")
+    return (found.drop("group_size").join(sizes, "text_sha256")
+            .select("doc_id", "keep_id", "group_size", "kept", "text_sha256"))
+
+
 def documents_by_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Index all documents of a folder in a new digest table and report every document's group."""
-    return add_to_index(spark.read.parquet(f"{folder}/documents.parquet"), new_index_name())
+    return add_in_two_batches(spark.read.parquet(f"{folder}/documents.parquet"), new_index_name())

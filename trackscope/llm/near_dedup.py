@@ -21,7 +21,7 @@ compared with all the rest.
 
 Defined cases: documents without words have an empty set and are linked with
 nothing; a document without an id is its own, unnamed group and is kept; rows
-that repeat an id each get a verdict.
+that repeat an id each get a verdict, and all their texts' links count for that id.
 """
 
 from __future__ import annotations
@@ -101,11 +101,14 @@ def bands(sketch: np.ndarray) -> np.ndarray:
     return key.astype(np.int64)
 
 
-SKETCHED = "id long, n_shingles long, set_hash binary, bands array<long>"
+SKETCHED = "id long, version int, n_shingles long, set_hash binary, bands array<long>"
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """Each document's number of shingles, a 128-bit hash of its set, and its bands."""
+    """Each document's number of shingles, a 128-bit hash of its set, and its bands.
+
+    ``docs`` has (id, version, text).
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
@@ -114,20 +117,23 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
             for i, row in zip(filled, bands(sketches([sets[i] for i in filled]))):
                 keys[i] = row
             return pa.RecordBatch.from_arrays([
-                pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array(ids, pa.int64()), pa.array(versions, pa.int32()),
+                pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                          pa.binary()),
-                pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "set_hash", "bands"])
+                pa.array(keys, pa.list_(pa.int64()))], ["id", "version", "n_shingles", "set_hash", "bands"])
 
-        ids, sets, size = [], [], 0
+        ids, versions, sets, size = [], [], [], 0
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for key, version, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                          batch.column(2)):
                 ids.append(key)
+                versions.append(version)
                 sets.append(shingles(text.as_py()))
                 size += len(sets[-1]) + COORDINATES
                 if size >= SKETCH_SHINGLES:
                     yield flush()
-                    ids, sets, size = [], [], 0
+                    ids, versions, sets, size = [], [], [], 0
         if ids:
             yield flush()
 
@@ -165,57 +171,72 @@ def connecting_links(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int,
 def verify_tiles(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Compare the documents of each tile on their full sets; returns connecting links.
 
-    ``members`` has (tile, id).  Texts travel instead of sets: they are smaller.
+    ``members`` has (tile, id, version), ``docs`` (id, version, text).  Texts travel
+    instead of sets: they are smaller.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, held, links = None, {}, []
+        tile, last, held, links = None, None, {}, []
 
         def close() -> None:
             if len(held) > 1:
-                links.extend(connecting_links(list(held), list(held.values())))
+                links.extend(connecting_links([doc for doc, _ in held], list(held.values())))
 
         for batch in batches:
             for key, doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-                                      batch.column(2)):
+                                      batch.column(2).to_pylist()):
                 if key != tile:
                     close()
-                    tile, held = key, {}
-                held[doc] = shingles(text.as_py())
+                    tile, last, held = key, None, {}
+                if (doc, text) != last:  # rows that repeat id and text come one after another
+                    last, own = (doc, text), shingles(text)
+                    held[doc, own.tobytes()] = own
         close()
         yield pa.RecordBatch.from_arrays(
             [pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     # Always by shuffle: the number of members grows with the corpus.
-    texts = members.hint("merge").join(docs, "id").select("tile", "id", "text")
-    return (texts.repartition(shuffle_width(docs), "tile").sortWithinPartitions("tile", "id")
+    texts = members.hint("merge").join(docs, ["id", "version"]).select("tile", "id", "text", "version")
+    return (texts.repartition(shuffle_width(docs), "tile").sortWithinPartitions("tile", "id", "version")
             .mapInArrow(run, "a long, b long"))
 
 
 def find_groups(docs: DataFrame, part_classes: int = PART_CLASSES) -> DataFrame:
     """Each document's number of shingles and group, from ``docs`` with (id, text)."""
-    sketched = stage(sketch_documents(docs), "sketches")
-    classes = stage(sketched.where("id is not null and set_hash is not null").groupBy("set_hash")
-                    .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
-                         F.first("bands").alias("bands")), "shingle_classes")
-    banded = classes.select("id", "n_shingles", F.explode("bands").alias("band"))
+    sketched = stage(sketch_documents(docs.select("id", F.hash("text").alias("version"), "text")), "sketches")
+    filled = sketched.where("id is not null and set_hash is not null")
+    # Where texts share an id, a hash tells them apart; elsewhere it is 0 and takes no room.
+    shared_ids = stage(filled.groupBy("id").agg(F.min("set_hash").alias("a"), F.max("set_hash").alias("b"))
+                       .where("a != b").select("id", F.lit(True).alias("shared")), "shared_ids")
+    version = F.when(F.col("shared"), F.col("version")).otherwise(0).alias("version")
+    docs = (docs.withColumn("version", F.hash("text")).join(shared_ids, "id", "left")
+            .select("id", version, "text"))
+    filled = filled.join(shared_ids, "id", "left").select("id", version, "shared", "n_shingles", "set_hash", "bands")
+    classes = stage(filled.groupBy("set_hash")
+                    .agg(F.min(F.struct("id", "version")).alias("least"), F.first("n_shingles").alias("n_shingles"),
+                         F.first("bands").alias("bands"))
+                    .select("set_hash", "least.*", "n_shingles", "bands"), "shingle_classes")
+    banded = classes.select("id", "version", "n_shingles", F.explode("bands").alias("band"))
     shared = (banded.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("least"),
-                                         F.bit_xor(F.xxhash64("id")).alias("who"),
+                                         F.bit_xor(F.xxhash64("id", "version")).alias("who"),
                                          F.sum("n_shingles").alias("size")).where("n > 1"))
     # Close copies share many bands; bands with the same classes are compared once.
     groups = shared.groupBy("n", "least", "who").agg(F.min("band").alias("band"),
                                                      F.first("size").alias("size"))
     parts = F.ceil(F.greatest(F.col("n") / part_classes, F.col("size") / PART_SHINGLES))
     members = stage(banded.join(groups.select("band", parts.alias("parts")), "band")
-                    .select("band", "parts", "id",
-                            F.pmod(F.xxhash64("id", "band"), F.col("parts")).alias("part")),
+                    .select("band", "parts", "id", "version",
+                            F.pmod(F.xxhash64("id", "version", "band"), F.col("parts")).alias("part")),
                     "band_members")
     # Part 0 meets every other part; a band of one part is one tile.
     met = F.when((F.col("part") == 0) & (F.col("parts") > 1),
                  F.sequence(F.lit(1).cast("long"), F.col("parts") - 1)).otherwise(F.array("part"))
-    tiles = members.select("band", "id", F.explode(met).alias("part")).select(
-        F.xxhash64("band", "part").alias("tile"), "id")
-    links = stage(verify_tiles(tiles, docs), "links")
+    tiles = members.select("band", "id", "version", F.explode(met).alias("part")).select(
+        F.xxhash64("band", "part").alias("tile"), "id", "version")
+    # An id with several texts belongs to the class of each.
+    same_id = (filled.where("shared").select("set_hash", F.col("id").alias("a"))
+               .join(classes.select("set_hash", F.col("id").alias("b")), "set_hash").select("a", "b"))
+    links = stage(verify_tiles(tiles, docs).union(same_id.where("a != b").distinct()), "links")
     wide = members.where("parts > 2")
     if not wide.isEmpty():
         links = links.union(stage(verify_tiles(_rest(wide, connected_components(links),
@@ -238,12 +259,13 @@ def _rest(members: DataFrame, found: DataFrame, part_classes: int) -> DataFrame:
     placed = placed.join(main, "band").withColumn(
         "rows", F.greatest(F.ceil((F.col("n") - F.col("in_main")) / part_classes), F.lit(1)))
     apart = (placed.where("component != main")
-             .withColumn("row", F.pmod(F.xxhash64("id"), F.col("rows")))
+             .withColumn("row", F.pmod(F.xxhash64("id", "version"), F.col("rows")))
              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
     others = (placed.where("in_main < n")
               .withColumn("row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1))))
-    return (apart.select("band", "row", "part", "id").union(others.select("band", "row", "part", "id"))
-            .select(F.xxhash64("band", "row", "part").alias("tile"), "id").distinct())
+    columns = ["band", "row", "part", "id", "version"]
+    return (apart.select(columns).union(others.select(columns))
+            .select(F.xxhash64("band", "row", "part").alias("tile"), "id", "version").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id",

@@ -30,9 +30,8 @@ CHUNK = 1024
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 # Bounds on what is learned from: documents of each label for the
-# dictionaries, chunks taken of each, and documents for the curve.
-DICTIONARY_DOCS = 5000
-CHUNKS_PER_DOC = 8
+# dictionaries, and documents for the curve.
+DICTIONARY_DOCS = 2000
 CURVE_DOCS = 20_000
 GOOD_FROM = 0.7
 
@@ -101,12 +100,13 @@ def fit_curve(figures: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
 def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                 text_column: str = "text", label_column: str = "quality") -> QualityModel:
     """Learn from a bounded sample of the labelled documents (see the module's bounds)."""
+    texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     known = (labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull())
-             .groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("int").alias("label")))
+             .groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("int").alias("label"))
+             .join(texts.select("id"), "id", "left_semi"))
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return QualityModel(b"", b"", (), constant=float(next(iter(sizes), 1)))
-    texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     # A document's place in a stable random order decides what it is used for.
     place = F.pmod(F.xxhash64("id", F.lit("quality sample")), F.lit(1_000_003)) / 1_000_003
     share = F.when(F.col("label") == 1, F.lit(min(0.5, DICTIONARY_DOCS / sizes[1]))).otherwise(
@@ -120,8 +120,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         for batch in batches:
             rows = []
             for label, text in zip(batch["label"], batch["text"]):
-                parts = [p for p in chunks(text) if len(p) >= 8]
-                rows += [(label, p) for p in parts[::-(-len(parts) // CHUNKS_PER_DOC) or 1]]
+                rows += [(label, p) for p in chunks(text) if len(p) >= 8]
             yield pd.DataFrame(rows, columns=["label", "chunk"])
 
     samples = (sample(place < share).mapInPandas(cut, "label int, chunk binary").toPandas()

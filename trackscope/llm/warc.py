@@ -26,7 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackscope.llm.columns import shuffle_width, whole_text
@@ -89,6 +89,20 @@ def revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
             .select("page_id", "payload", F.col("response").alias("refers_to")).distinct())
 
 
+def range_of(pages: DataFrame, parts: int) -> Column:
+    """The range, from 0, that a page id falls into; equal pages always get equal ranges.
+
+    Bounds come from a sample of about 100 ids a range, which the ids' hashes choose:
+    Spark's own range partitioning draws a new sample at every run.
+    """
+    ids = pages.select("page_id").where("page_id is not null")
+    share = max(1, ids.count() // (100 * parts))
+    chosen = sorted(r[0] for r in ids.where(F.pmod(F.xxhash64("page_id"), F.lit(share)) == 0).collect())
+    bounds = sorted({chosen[i * len(chosen) // parts] for i in range(1, parts)} if chosen else ())
+    above = F.filter(F.lit(bounds).cast("array<long>"), lambda bound: bound <= F.col("page_id"))
+    return F.when(F.col("page_id").isNull(), 0).otherwise(F.size(above))
+
+
 def write_warc(pages: DataFrame, target: str, min_revisit_bytes: int = 0,
                roll_bytes: int = ROLL_BYTES, captured: str = CAPTURED) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as archives in the folder ``target``; return the manifest.
@@ -141,8 +155,8 @@ def write_warc(pages: DataFrame, target: str, min_revisit_bytes: int = 0,
 
     # Revisits travel as rows of their own, ahead of their page, so that pages are shuffled once.
     ordered = (rows.unionByName(revisits(rows, min_revisit_bytes), allowMissingColumns=True)
-               .repartitionByRange(shuffle_width(pages), "page_id")
-               .sortWithinPartitions("page_id", F.col("html").isNotNull(), "url")
+               .repartitionById(shuffle_width(pages), range_of(rows, shuffle_width(pages)))
+               .sortWithinPartitions("page_id", F.col("html").isNotNull(), "url", "html")
                .select("page_id", "url", "html", "payload", "refers_to"))
     ordered.mapInArrow(write, MANIFEST).write.parquet(f"{target}/_written")
     written = spark.read.parquet(f"{target}/_written")
