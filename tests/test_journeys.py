@@ -8,13 +8,14 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 import pytest
 
 from tests.compare import assert_same_rows, spark_rows
-from trackscope.operators import areas, glitches, places, trips, uploads
+from trackscope.operators import areas, glitches, heatmap, photos, places, trips, uploads
 from trackscope.operators.localize import localized_fixes, valid_fixes
 from trackscope.plans import journeys
 from trackscope.sources.tables import GPS_FIXES_SCHEMA
@@ -192,3 +193,67 @@ def test_areas_join_across_the_meridian_and_along_chains(spark):
     found = spark_rows(areas.activity_areas(fixes, 2))
     assert_same_rows(found, (found[0], want))
     assert areas.activity_areas(fixes, 1000).count() == 0
+
+
+def test_heatmap_tiles_equal_a_count_of_all_fixes(spark, tracks):
+    rows, fixes = tracks
+    edges = [(9, lat, lon, 0, None, 0.0, "2010-05-01", "13:00:00", 99, START)
+             for lat in (-90.0, -89.9, 0.0, 90.0) for lon in (-180.0, 0.0, 180.0)]
+    counted, users = Counter(), defaultdict(set)
+    for (user,), points in points_of([*rows, *edges], 0).items():
+        for _, lat, lon in points:
+            phi = math.radians(lat)
+            height = math.tan(phi) + 1 / math.cos(phi)
+            south = (1 - math.log(height) / math.pi) / 2 if height > 0 else math.inf
+            for zoom in range(8):
+                n = 2 ** zoom
+                tile = (zoom, *(int(max(0, min(n - 1, share * n))) for share in ((lon + 180) / 360, south)))
+                counted[tile] += 1
+                users[tile].add(user)
+    all_fixes = valid_fixes(fixes.union(spark.createDataFrame(edges, GPS_FIXES_SCHEMA)))
+    found = {(r.zoom, r.x, r.y): (r.fixes, r.users) for r in heatmap.heatmap_tiles(all_fixes, 7).collect()}
+    assert found == {tile: (n, len(users[tile])) for tile, n in counted.items()}
+
+
+def test_photos_lie_between_the_fixes_around_them(spark, tracks):
+    rows, fixes = tracks
+    rng, by_user = random.Random(8), points_of(rows, 0)
+    taken = [(i, rng.choice([1, 2, 3]), START + dt.timedelta(seconds=rng.randrange(-9000, 4 * 86400))) for i in range(300)]
+    taken += [(300 + i, 1, p[0]) for i, p in enumerate(by_user[1,][:20])]
+    photo_rows = spark.createDataFrame(taken, "batch_id long, user_id long, taken_utc timestamp_ntz")
+    found = {r.batch_id: r for r in photos.geotag_photos(photo_rows, valid_fixes(fixes), 300).collect()}
+    assert len(found) == len(taken)
+    for key, user, now in taken:
+        r, own = found[key], by_user.get((user,), [])
+        before = max((p[0] for p in own if p[0] <= now), default=None)
+        after = min((p[0] for p in own if p[0] >= now), default=None)
+        if before is None or after is None:
+            assert (r.gap_s, r.latitude, r.longitude) == (None, None, None)
+            continue
+        a, b = (min(p for p in own if p[0] == t) for t in (before, after))
+        gap = (after - before).total_seconds()
+        assert r.gap_s == gap
+        if gap > 300:
+            assert r.latitude is None and r.longitude is None
+            continue
+        share = (now - before).total_seconds() / gap if gap else 0
+        assert r.latitude == pytest.approx(a[1] + share * (b[1] - a[1]))
+        way = (b[2] - a[2] + 180) % 360 - 180
+        assert (r.longitude - a[2] - share * way + 180) % 360 == pytest.approx(180) and abs(r.longitude) <= 180
+
+
+def test_journeys_between_places_equal_a_walk_through_all_stays(tracks):
+    rows, fixes = tracks
+    stays = places.stay_points(localized_fixes(fixes), 50, 5)
+    all_stays = sorted((r.user_id, r.arrival_utc, r.departure_utc, r.latitude, r.longitude) for r in stays.collect())
+    want = defaultdict(list)
+    for _, own in groupby(all_stays, key=lambda s: s[0]):
+        own = list(own)
+        spots = groups_of(own, lambda a, b: km((0, *a[3:]), (0, *b[3:])) <= 0.1)
+        place = {s: min(g)[3:] for g in spots for s in g}
+        for a, b in zip(own, own[1:]):
+            seconds = (b[1] - a[2]).total_seconds()
+            if place[a] != place[b] and seconds <= 6 * 3600:
+                want[a[0], *place[a], *place[b]].append(seconds)
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in places.place_journeys(stays, 100, 6).collect()}
+    assert found == {k: (len(v), statistics.median(v)) for k, v in want.items()} and found

@@ -14,10 +14,11 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackscope.functions.geo import EARTH_RADIUS_KM
+from trackscope.functions.timecols import epoch_seconds
 from trackscope.operators.activity import DAY_KEY
 from trackscope.operators.localize import positioned
 from trackscope.operators.movement import distinct_points
@@ -180,8 +181,8 @@ def linked_spots(lat: np.ndarray, lon: np.ndarray, radius_m: float) -> np.ndarra
     return np.array([root(i) for i in range(len(cubes))], np.int64)[cube]
 
 
-def user_places(stays: DataFrame, within_m: float) -> DataFrame:
-    """The places that each user's stays form, with the earliest stay's position.
+def stays_with_place(stays: DataFrame, within_m: float) -> DataFrame:
+    """Stays with a number, ``place``, that the stays of a user at one place share.
 
     Stays at most ``within_m`` apart, or linked by a chain of such stays, share a
     place.  One task compares the stays of a user; their number is bounded by the
@@ -191,12 +192,36 @@ def user_places(stays: DataFrame, within_m: float) -> DataFrame:
     def number(own: pd.DataFrame) -> pd.DataFrame:
         return own.assign(place=linked_spots(own["latitude"].to_numpy(), own["longitude"].to_numpy(), within_m))
 
-    columns = ("user_id long, local_date date, arrival_utc timestamp_ntz, stay_s long, latitude double, "
-               "longitude double")
-    placed = (stays.select(*[c.split()[0] for c in columns.split(", ")])
-              .groupBy("user_id").applyInPandas(number, f"{columns}, place long"))
-    return (placed.groupBy("user_id", "place").agg(
+    columns = ("user_id long, local_date date, arrival_utc timestamp_ntz, departure_utc timestamp_ntz, "
+               "stay_s long, latitude double, longitude double")
+    return (stays.select(*[c.split()[0] for c in columns.split(", ")])
+            .groupBy("user_id").applyInPandas(number, f"{columns}, place long"))
+
+
+def user_places(stays: DataFrame, within_m: float) -> DataFrame:
+    """The places that each user's stays form, with the earliest stay's position."""
+    return (stays_with_place(stays, within_m).groupBy("user_id", "place").agg(
         F.min(F.struct("arrival_utc", "latitude", "longitude")).alias("first"), F.count("*").alias("stays"),
         F.countDistinct("local_date").alias("local_days"), F.sum("stay_s").alias("stay_s"))
         .select("user_id", F.col("first.arrival_utc").alias("first_arrival_utc"), "first.latitude", "first.longitude",
                 "stays", "local_days", "stay_s"))
+
+
+def place_journeys(stays: DataFrame, within_m: float, max_hours: float) -> DataFrame:
+    """How often each user goes from one of their places to another, and the median seconds it takes.
+
+    A journey leads from the end of a stay to the start of the user's next one, if
+    that is at another place and begins within ``max_hours``.  A place has the
+    position of its earliest stay.
+    """
+    visits = Window.partitionBy("user_id").orderBy("arrival_utc", "latitude", "longitude")
+    at_place = Window.partitionBy("user_id", "place")
+    spot = F.min(F.struct("arrival_utc", "latitude", "longitude")).over(at_place)
+    stops = (stays_with_place(stays, within_m).withColumn("spot", spot)
+             .withColumn("next", F.lead(F.struct("place", "arrival_utc", "spot")).over(visits))
+             .withColumn("seconds", epoch_seconds(F.col("next.arrival_utc")) - epoch_seconds(F.col("departure_utc"))))
+    return (stops.where((F.col("place") != F.col("next.place")) & (F.col("seconds") <= max_hours * 3600))
+            .groupBy("user_id", F.col("spot.latitude").alias("from_latitude"),
+                     F.col("spot.longitude").alias("from_longitude"),
+                     F.col("next.spot.latitude").alias("to_latitude"), F.col("next.spot.longitude").alias("to_longitude"))
+            .agg(F.count("*").alias("journeys"), F.median("seconds").alias("median_s")))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackscope.operators import areas, glitches, places, trips, uploads
+from trackscope.operators import areas, glitches, heatmap, places, trips, uploads
 from trackscope.operators.localize import localized_fixes, valid_fixes
 from trackscope.plans.workspace import new_run_dir
 from trackscope.sources.tables import read_gps_fixes, read_logger_fixes
@@ -28,6 +28,16 @@ def user_places(spark: SparkSession, folder: str, within_m: float = 250) -> Data
     return places.user_places(stay_points(spark, folder), within_m)
 
 
+def place_journeys(spark: SparkSession, folder: str, within_m: float = 250, max_hours: float = 6) -> DataFrame:
+    """How each user moves between their places, such as commutes: how often and how long."""
+    return places.place_journeys(stay_points(spark, folder), within_m, max_hours)
+
+
+def heatmap_tiles(spark: SparkSession, folder: str, max_zoom: int = 14) -> DataFrame:
+    """Fixes and users per map tile at every zoom level up to ``max_zoom``."""
+    return heatmap.heatmap_tiles(valid_fixes(read_gps_fixes(spark, folder)), max_zoom)
+
+
 def user_trips(spark: SparkSession, folder: str, max_pause_min: float = 20) -> DataFrame:
     """Each user's fixes as trips between recording pauses of more than ``max_pause_min``."""
     return trips.user_trips(valid_fixes(read_gps_fixes(spark, folder)), max_pause_min)
