@@ -66,7 +66,9 @@ def add_in_two_batches(docs: DataFrame, index: str) -> DataFrame:
     """
     middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
     later = F.coalesce(F.col("doc_id") >= F.lit(middle), F.lit(False))
-    found = add_to_index(docs.where(later), index).union(add_to_index(docs.where(~later), index))
+    # Written first: computed once, and Spark can split the rows of a text with very many copies.
+    found = stage(add_to_index(docs.where(later), index).union(add_to_index(docs.where(~later), index)),
+                  "indexed_texts")
     sizes = stage(found.groupBy("text_sha256").agg(F.count("*").alias("group_size")), "text_group_sizes")
     return (found.drop("group_size").join(sizes, "text_sha256")
             .select("doc_id", "keep_id", "group_size", "kept", "text_sha256"))
