@@ -8,12 +8,20 @@ import pytest
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import data_dir
 from trackscope.plans import batch, batch_sql, incremental, ingest, ingest_sql, outputs, stores
-from trackscope.plans.workspace import new_run_dir
+from trackscope.plans.workspace import SHUFFLE_CLEANUP, new_run_dir, stage
 from trackscope.sources.tables import read_fix_lines, read_gps_fixes
 
 SF = "sf0.01"
 
 
+def test_written_steps_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before, setting = disk.getAllFiles().size(), spark.conf.get(SHUFFLE_CLEANUP)
+    written = stage(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "test_stage")
+    assert disk.getAllFiles().size() <= before and written.count() == 7
+    assert spark.conf.get(SHUFFLE_CLEANUP) == setting
+
+
 def test_export_csv_round_trip(spark):
     folder = data_dir("odd")
     actual = spark_rows(outputs.export_localized_csv(spark, folder))
