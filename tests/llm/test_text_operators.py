@@ -30,6 +30,7 @@ from trackscope.llm import (
 from trackscope.llm.columns import words
 from trackscope.operators.components import connected_components
 from trackscope.llm.pieces import PieceVocabulary, read_piece_model
+from trackscope.llm.staging import stage
 
 DOCS = "doc_id bigint, text string, kept string, n bigint"  # the last two clash with results
 
@@ -168,6 +169,22 @@ def test_repeated_lines_in_a_large_group_of_close_copies(spark):
     assert removed_lines(rows) == want and len(want) < len(texts) - 1
 
 
+def test_lines_that_only_share_rare_words_are_not_compared_word_by_word(spark, monkeypatch):
+    written = {}
+
+    def count(df, name):
+        written.setdefault(name, []).append(stage(df, name))
+        return written[name][-1]
+
+    monkeypatch.setattr(line_dedup, "stage", count)
+    texts = [" ".join(f"rare{i // 2}x{j}" for j in range(3)) + " " + " ".join(f"own{i}x{j} often{j}" for j in range(12))
+             for i in range(60)]
+    rows = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts + texts[:1])], DOCS)
+    rows = rows.withColumn("text", F.concat("text", F.lit("\n"), F.lit("same words in each text")))
+    assert removed_lines(rows) == lines_repeating_earlier_ones(rows)
+    assert sum(df.count() for df in written["line_candidates"]) <= 3
+
+
 def test_lines_of_few_words_go_when_they_repeat(spark):
     lines = ["Read more", "echo " * 130, "\u65e5\u672c" * 90, "one two three four", "one two three"]
     texts = ["\n".join(lines), "\n".join(["", *reversed(lines), "Read less", ""]), "one two three four five"]
