@@ -82,6 +82,17 @@ def test_incremental_load_stops_resumes_and_reruns(spark, tables):
     assert_same_rows(spark_rows(daily), duckdb_rows(folder, batch_sql.DAILY_DISTANCE_SQL))
 
 
+def test_a_backlog_of_loads_is_finished_in_few_rounds(spark):
+    folder, rounds = data_dir("sf0.001"), []
+    store = incremental.FixStore(new_run_dir(spark, "test_rounds"))
+    done = incremental.run_loads(spark, read_gps_fixes(spark, folder), store, 3,
+                                 after_load=lambda spark_, store_, loads: rounds.append(len(loads)))
+    assert sum(rounds) == done and rounds[:3] == [1, 2, 4] and 2 ** (len(rounds) - 1) <= done
+    assert store.committed_loads(spark) == list(range(done))
+    expected = duckdb_rows(folder, batch_sql.INCREMENTAL_LOCALIZED_LOAD_SQL)
+    assert_same_rows(spark_rows(store.fixes(spark).select(*incremental.STORE_COLUMNS)), expected)
+
+
 def test_incremental_load_redoes_uncommitted_load(spark):
     folder = data_dir("sf0.001")
     raw = read_gps_fixes(spark, folder)

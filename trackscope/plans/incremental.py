@@ -16,6 +16,9 @@ commit (the load is redone whole) or a commit (the load is skipped), so
 nothing is lost or loaded twice, and a rerun with nothing new adds no rows.
 Readers only see committed loads.
 
+Loads that wait are finished in rounds: one at first, then twice as many each time.
+A long backlog so takes few jobs, and a stop costs at most the latest round.
+
 Two more folders serve upkeep (:mod:`trackscope.plans.upkeep`): ``packed/`` holds the
 rows of many loads in few files and stands in for them once complete, and
 ``erased/`` the ids of withdrawn users, whom loads skip and readers never see.
@@ -169,61 +172,60 @@ def plan_new_batches(spark: SparkSession, raw: DataFrame, store: FixStore,
 def run_loads(spark: SparkSession, raw: DataFrame, store: FixStore,
               batches_per_load: int = DEFAULT_BATCHES_PER_LOAD,
               max_loads: int | None = None,
-              after_load: Callable[[SparkSession, FixStore, int], None] | None = None) -> int:
+              after_load: Callable[[SparkSession, FixStore, list[int]], None] | None = None) -> int:
     """Plan new batches and finish every uncommitted load; returns loads finished.
 
     ``max_loads`` stops early (as an interrupted run would); the next call
-    resumes at the first unfinished load.  ``after_load`` runs after a load's
-    rows are written and before it is committed, so work it does for that
-    load is redone if the load is.
+    resumes at the first unfinished load.  ``after_load`` gets the loads of a
+    round after their rows are written and before they are committed, so work it
+    does for them is redone if they are.
     """
     plan_new_batches(spark, raw, store, batches_per_load)
     committed = set(store.committed_loads(spark))
-    todo = [k for k in store.planned_loads(spark) if k not in committed]
+    todo = [k for k in store.planned_loads(spark) if k not in committed][:max_loads]
     done = 0
-    for load_id in todo:
-        if max_loads is not None and done >= max_loads:
-            break
-        planned = store.plan(spark).where(F.col("load_id") == load_id)
+    while loads := todo[done:2 * done + 1]:
+        planned = store.plan(spark).where(F.col("load_id").between(loads[0], loads[-1]))
         first, last = planned.agg(F.unix_micros(F.min("received_at")),
                                   F.unix_micros(F.max("last_received_at"))).first()
-        # A load holds at most batches_per_load batch ids, so broadcasting them is
-        # bounded; the arrival-time range is pushed into the scan, so a load only
-        # reads the row groups that arrived in its window.
+        # The arrival-time range is pushed into the scan, so a round only reads the
+        # row groups that arrived in its window.
         window = F.col("received_at").between(F.timestamp_micros(F.lit(first)),
                                               F.timestamp_micros(F.lit(last)))
-        rows = (raw.where(window)
-                .join(F.broadcast(planned.select("batch_id")), "batch_id", "left_semi"))
-        local = (store.without_erased(spark, localized_fixes(rows)).select(*STORE_COLUMNS)
-                 .withColumn("load_id", F.lit(load_id))
-                 .sortWithinPartitions("local_date", "user_id", "ts_utc"))
-        made(f"{store.fixes_path}/load_id={load_id}")
+        order = ["load_id", "local_date", "user_id", "ts_utc"]
+        # Ranges split large loads over tasks and leave small ones in few files.
+        local = (store.without_erased(spark, localized_fixes(raw.where(window)))
+                 .join(planned.select("batch_id", "load_id"), "batch_id")
+                 .select(*STORE_COLUMNS, "load_id")
+                 .repartitionByRange(*order, "latitude", "longitude").sortWithinPartitions(*order))
+        for load_id in loads:
+            made(f"{store.fixes_path}/load_id={load_id}")
         overwrite_partitions(local, store.fixes_path, "load_id")
         if after_load is not None:
-            after_load(spark, store, load_id)
-        commit = spark.createDataFrame([(load_id,)], "load_id int")
+            after_load(spark, store, loads)
+        commit = spark.createDataFrame([(load_id,) for load_id in loads], "load_id int")
         overwrite_partitions(commit.withColumn("finished", F.lit(True)), store.commits_path,
                              "load_id")
-        done += 1
+        done += len(loads)
     return done
 
 
-def daily_distance_merger(daily_path: str) -> Callable[[SparkSession, FixStore, int], None]:
+def daily_distance_merger(daily_path: str) -> Callable[[SparkSession, FixStore, list[int]], None]:
     """Hook for :func:`run_loads` that keeps km per user-day up to date.
 
-    The user-days touched by a load are recomputed from all their fixes
+    The user-days touched by a round of loads are recomputed from all their fixes
     received so far, so a late fix re-forms the legs of an earlier day, and
     the recomputed rows replace the old ones by key.
     """
-    def merge(spark: SparkSession, store: FixStore, load_id: int) -> None:
-        new_rows = store.fixes(spark, up_to_load=load_id).where(F.col("load_id") == load_id)
+    def merge(spark: SparkSession, store: FixStore, loads: list[int]) -> None:
+        fixes = store.fixes(spark, up_to_load=loads[-1])
+        new_rows = fixes.where(F.col("load_id") >= loads[0])
         touched = new_rows.select("user_id", "local_date").distinct()
-        # Distinct dates of one load are bounded by the calendar, not by the data.
+        # Distinct dates of a round are bounded by the calendar, not by the data.
         dates = [r.local_date for r in touched.select("local_date").distinct().collect()]
         if not dates:
             return
-        day_fixes = (store.fixes(spark, up_to_load=load_id)
-                     .where(F.col("local_date").isin(dates))
+        day_fixes = (fixes.where(F.col("local_date").isin(dates))
                      .join(touched, ["user_id", "local_date"], "left_semi"))
         daily = (movement.day_leg_summary(movement.point_legs(day_fixes))
                  .select("user_id", "local_date", "distance_km"))
