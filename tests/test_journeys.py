@@ -221,7 +221,10 @@ def test_photos_lie_between_the_fixes_around_them(spark, tracks):
     taken = [(i, rng.choice([1, 2, 3]), START + dt.timedelta(seconds=rng.randrange(-9000, 4 * 86400))) for i in range(300)]
     taken += [(300 + i, 1, p[0]) for i, p in enumerate(by_user[1,][:20])]
     photo_rows = spark.createDataFrame(taken, "batch_id long, user_id long, taken_utc timestamp_ntz")
-    found = {r.batch_id: r for r in photos.geotag_photos(photo_rows, valid_fixes(fixes), 300).collect()}
+    tagged = photos.geotag_photos(photo_rows, valid_fixes(fixes), 300)
+    # Such frames take time in the square of a day's fixes.
+    assert "unboundedfollowing" not in tagged._jdf.queryExecution().optimizedPlan().toString().lower()
+    found = {r.batch_id: r for r in tagged.collect()}
     assert len(found) == len(taken)
     for key, user, now in taken:
         r, own = found[key], by_user.get((user,), [])

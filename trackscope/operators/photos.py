@@ -35,17 +35,20 @@ def geotag_photos(photos: DataFrame, fixes: DataFrame, max_gap_s: int) -> DataFr
                       F.struct("ts_utc", "at.latitude", "at.longitude").alias("fix")))
     taken = photos.select("user_id", F.col("taken_utc").cast("date").alias("day"), F.col("taken_utc").alias("now"),
                           F.struct(*photos.columns).alias("photo"))
-    in_day = Window.partitionBy(*USER_DAY).orderBy("now")
+    # Fixes come before photos of the same time.  The next fix is looked up with ``lead``, as
+    # a frame up to the last row is gone through again for every row.
+    in_day = Window.partitionBy(*USER_DAY).orderBy("now", F.col("photo").isNotNull())
+    next_fix = F.expr("lead(fix) ignore nulls over (partition by user_id, day order by `now`, photo is not null)")
     found = (points.unionByName(taken, allowMissingColumns=True)
-             .withColumn("before", F.last("fix", True).over(in_day.rangeBetween(Window.unboundedPreceding, 0)))
-             .withColumn("after", F.first("fix", True).over(in_day.rangeBetween(0, Window.unboundedFollowing)))
-             .where(F.col("photo").isNotNull()))
+             .withColumn("before", F.last("fix", True).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("next", next_fix).where(F.col("photo").isNotNull())
+             .withColumn("after", F.when(F.col("before.ts_utc") == F.col("now"), F.col("before")).otherwise(F.col("next"))))
     by_day = Window.partitionBy("user_id").orderBy("day")
     days = (points.select(*USER_DAY, "fix").unionByName(taken.select(*USER_DAY), allowMissingColumns=True)
             .groupBy(*USER_DAY).agg(F.min("fix").alias("first"), F.max("fix").alias("last"))
             .select(*USER_DAY,
                     F.last("last", True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
-                    F.first("first", True).over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("later")))
+                    F.expr("lead(first) ignore nulls over (partition by user_id order by day)").alias("later")))
     placed = found.join(days, USER_DAY, "left").select(
         "photo", "now", F.coalesce("before", "earlier").alias("a"), F.coalesce("after", "later").alias("b"))
     gap = epoch_seconds(F.col("b.ts_utc")) - epoch_seconds(F.col("a.ts_utc"))
