@@ -338,6 +338,16 @@ def test_strict_spans_match_plain_patterns(spark):
         assert {tuple(s) for s in r.spans} >= set(want)
 
 
+def test_trees_learn_from_all_proposals(spark, monkeypatch):
+    # A public test number, and one with a wrong check digit.
+    text = F.when(F.col("id") % 2 == 0, "card 4111 1111 1111 1111, paid").otherwise("order 4111 1111 1111 1112, sent")
+    sizes, with_features = [], personal_data.with_features
+    monkeypatch.setattr(personal_data, "with_features", lambda rows: sizes.append(rows.count()) or with_features(rows))
+    personal_data.find_personal_data(spark.range(12_000).select(text.alias("text")))
+    learned, judged = sizes[:2]
+    assert learned + judged == 12_000 and min(learned, judged) > 5000
+
+
 def test_cards_side_by_side_are_found(spark):
     # Public test numbers, and numbers with a wrong check digit; side by side, two read as one long number.
     good = ["4111 1111 1111 1111", "5500 0000 0000 0004", "3400 0000 0000 0067", "6011 0000 0000 0004"]

@@ -31,7 +31,6 @@ from trackscope.llm.columns import whole_text
 from trackscope.llm.staging import stage
 
 KINDS = ("email", "ip", "card", "phone")
-LEARN_FROM = 5000  # proposals of each kind, about half to learn from and half to set thresholds
 BLOCK = 256  # matches located together
 MIN_CONFIRMED = 0.9
 CONTEXT = 16
@@ -199,19 +198,14 @@ def scored(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 
 
 def fit(rows: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]] | None:
-    """Boosted trees over a bounded sample of the proposals, and each kind's threshold."""
-    counts = {r["kind"]: r["count"] for r in rows.groupBy("kind").count().collect()}
-    share = F.coalesce(*[F.when(F.col("kind") == k, F.lit(min(1.0, LEARN_FROM / n))) for k, n in counts.items()],
-                       F.lit(1.0))
-    place = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(1_000_003)) / 1_000_003
-    sample = stage(rows.where(place < share), "proposal_sample")
+    """Boosted trees over the proposals of half the rows, and each kind's threshold from all others."""
     half = F.xxhash64("row") % 2 == 0
-    learn = sample.where(half)
+    learn = rows.where(half)
     if learn.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(with_features(learn))
     step = F.floor(F.col("score") * 20) / 20
-    found = scored(model, sample.where(~half)).groupBy("kind", step.alias("step")).agg(
+    found = scored(model, rows.where(~half)).groupBy("kind", step.alias("step")).agg(
         F.sum("label").alias("confirmed"), F.count("*").alias("n")).collect()
     thresholds = {}
     for kind in KINDS:
@@ -230,7 +224,7 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     The last two are arrays of (kind, start, end), ordered by kind as in KINDS, then by start.
     """
     spotted = spot(docs, text_column)
-    rows = proposals(spotted.where(F.size("proposed") > 0))
+    rows = stage(proposals(spotted.where(F.size("proposed") > 0)), "proposals")
     fitted = fit(rows)
     plain = spotted.drop("proposed")
     if fitted is None or not fitted[1]:
