@@ -93,6 +93,20 @@ def test_a_backlog_of_loads_is_finished_in_few_rounds(spark):
     assert_same_rows(spark_rows(store.fixes(spark).select(*incremental.STORE_COLUMNS)), expected)
 
 
+def test_a_round_of_loads_reads_the_table_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(user_id):
+        read.add(1)
+        return True
+
+    raw = read_gps_fixes(spark, data_dir("sf0.001"))
+    store = incremental.FixStore(new_run_dir(spark, "test_reads"))
+    assert incremental.run_loads(spark, raw.where(seen.asNondeterministic()("user_id")), store) == 1
+    assert read.value == 2 * raw.count()  # once to plan the loads
+
+
 def test_incremental_load_redoes_uncommitted_load(spark):
     folder = data_dir("sf0.001")
     raw = read_gps_fixes(spark, folder)

@@ -193,11 +193,12 @@ def run_loads(spark: SparkSession, raw: DataFrame, store: FixStore,
         window = F.col("received_at").between(F.timestamp_micros(F.lit(first)),
                                               F.timestamp_micros(F.lit(last)))
         order = ["load_id", "local_date", "user_id", "ts_utc"]
-        # Ranges split large loads over tasks and leave small ones in few files.
+        # Rebalancing splits large loads over tasks and leaves small ones in few files.
+        # Unlike ranges it needs no sample, for which Spark would scan the table again.
         local = (store.without_erased(spark, localized_fixes(raw.where(window)))
                  .join(planned.select("batch_id", "load_id"), "batch_id")
                  .select(*STORE_COLUMNS, "load_id")
-                 .repartitionByRange(*order, "latitude", "longitude").sortWithinPartitions(*order))
+                 .hint("rebalance", F.col("load_id")).sortWithinPartitions(*order))
         for load_id in loads:
             made(f"{store.fixes_path}/load_id={load_id}")
         overwrite_partitions(local, store.fixes_path, "load_id")
