@@ -309,6 +309,13 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
         assert list(r.ids) == library.encode(r.text or "") and r.back == (r.text or "")
 
 
+def test_texts_are_encoded_once_for_all_that_uses_their_ids(spark):
+    rows = spark.createDataFrame([(1, "one text")], "doc_id long, text string")
+    model = read_piece_model()
+    both = piece_codec.decode_ids(piece_codec.encode_texts(rows, model), model, text_column="back")
+    assert both._jdf.queryExecution().executedPlan().toString().count("encode(") == 1
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,17 +29,17 @@ from trackscope.llm.pieces import SPACE, PieceVocabulary, read_piece_model
 
 # No piece goes on past the end of a word, so texts are encoded word by word.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-# What each Python worker remembers: at most about 100 MB of words and 40 MB of pairs of pieces.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_PAIRS = 1 << 17
+# What each Python worker remembers: at most about 30 MB of words and as much of pairs of pieces.
+REMEMBERED_WORDS = 100_000
+REMEMBERED_PAIRS = 1 << 18
 
 
 class PieceCodec:
     def __init__(self, model: bytes):
         self.vocabulary = PieceVocabulary(model)
         self.by_word = all(SPACE not in p.lstrip(SPACE) for p in self.vocabulary.text)
-        self.automaton = self.vocabulary.matcher()
-        self.follows = lru_cache(maxsize=REMEMBERED_PAIRS)(self._follows)
+        self.automaton = self.vocabulary.matcher({p: (len(p), i) for p, i in self.vocabulary.text.items()})
+        self.pairs: dict[int, bool] = {}  # by both ids: whether the second piece may follow the first
         self.known: dict[str, list[int]] = {}
 
     def encode(self, text: str) -> list[int]:
@@ -56,14 +56,11 @@ class PieceCodec:
             ids += found
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        data = b"".join(map(self.vocabulary.data.__getitem__, ids))
-        return data.decode("utf-8", "replace").removeprefix(" ")
-
     def _encode_word(self, word: str) -> list[int]:
         starts = [0] * (len(word) + 1)  # of the last piece in the best segmentation up to here
+        last_ids = [-1] * (len(word) + 1)  # that piece's id; -1 for a character outside the vocabulary
         done = 0
-        for last, length in self.automaton.iter(word):
+        for last, (length, piece) in self.automaton.iter(word):
             end = last + 1
             while done < last:  # a character that no piece ends with stands alone
                 done += 1
@@ -72,28 +69,36 @@ class PieceCodec:
                 continue
             start = end - length
             # Longer pieces come first; the single character is what is left when none passes.
-            if length == 1 or start == 0 or self.follows(word[starts[start]:start], word[start:end]):
-                starts[end], done = start, end
+            if length == 1 or start == 0 or self.follows(word, starts[start], start, end, last_ids[start], piece):
+                starts[end], last_ids[end], done = start, piece, end
         while done < len(word):
             done += 1
             starts[done] = done - 1
-        pieces, end = [], len(word)
+        found, end = [], len(word)
         while end:
-            pieces.append(word[starts[end]:end])
+            found.append((last_ids[end], end))
             end = starts[end]
         ids: list[int] = []
-        for piece in reversed(pieces):
-            known = self.vocabulary.text.get(piece)
-            if known is not None:
-                ids.append(known)
+        for piece, end in reversed(found):
+            if piece >= 0:
+                ids.append(piece)
             elif self.vocabulary.byte_ids:
-                ids += [self.vocabulary.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass")]
+                ids += [self.vocabulary.byte_ids[b] for b in word[end - 1].encode("utf-8", "surrogatepass")]
             else:
                 ids.append(self.vocabulary.unknown)
         return ids
 
-    def _follows(self, before: str, piece: str) -> bool:
-        return self.merge(before + piece) == [before, piece]
+    def follows(self, word: str, before: int, start: int, end: int, before_id: int, piece_id: int) -> bool:
+        """Whether merging would leave the pieces from ``before`` to ``start`` and on to ``end``."""
+        pair = before_id * len(self.vocabulary.data) + piece_id
+        passes = self.pairs.get(pair) if before_id >= 0 else None
+        if passes is None:
+            passes = self.merge(word[before:end]) == [word[before:start], word[start:end]]
+            if before_id >= 0:
+                if len(self.pairs) >= REMEMBERED_PAIRS:
+                    self.pairs.clear()
+                self.pairs[pair] = passes
+        return passes
 
     def merge(self, text: str) -> list[str]:
         """Merge neighbours, best score first and leftmost among equals, until no pair is a piece."""
@@ -115,17 +120,25 @@ def codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+@lru_cache(maxsize=1)
+def piece_bytes(model: bytes) -> list[bytes]:
+    return PieceVocabulary(model).data
+
+
 def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text",
                  ids_column: str = "ids") -> DataFrame:
     """Add the piece ids of each text."""
     file = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
         run = codec(file.value).encode
-        return pd.Series([np.array(run(t), np.int32) for t in texts], dtype=object)
+        ids = [np.array(run(text.as_py()), np.int32) for text in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
 
-    return docs.withColumn(ids_column, encode(whole_text(text_column)))
+    # Spark would repeat a deterministic function for each column derived from its ids.
+    return docs.withColumn(ids_column, encode.asNondeterministic()(whole_text(text_column)))
 
 
 def decode_ids(docs: DataFrame, model: bytes, ids_column: str = "ids",
@@ -133,10 +146,17 @@ def decode_ids(docs: DataFrame, model: bytes, ids_column: str = "ids",
     """Add the text that the piece ids stand for."""
     file = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        run = codec(file.value).decode
-        return pd.Series([None if i is None else run(i.tolist()) for i in ids], dtype=object)
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        data = piece_bytes(file.value)
+
+        def text(found: pa.ListScalar) -> str | None:
+            if not found.is_valid:
+                return None
+            pieces = b"".join(map(data.__getitem__, found.values.to_numpy(zero_copy_only=False).tolist()))
+            return pieces.decode("utf-8", "replace").removeprefix(" ")
+
+        return pa.array(map(text, ids), pa.string())
 
     return docs.withColumn(text_column, decode(ids_column))
 
