@@ -192,6 +192,19 @@ def test_lines_of_few_words_go_when_they_repeat(spark):
     assert removed_lines(rows) == {(1, i) for i in range(1, 6)} | {(2, 0)} == lines_repeating_earlier_ones(rows)
 
 
+def test_repeated_lines_are_found_by_built_in_functions(spark, monkeypatch, capsys):
+    def explained(df, name):
+        df.explain()
+        return stage(df, name)
+
+    monkeypatch.setattr(line_dedup, "stage", explained)
+    lines = ["one two three four", " one\ttwo  THREE\x0bfour\r", "\u00c9one two three four", "\u00e9one two three four", " \t\r"]
+    rows = spark.createDataFrame([(1, "\n".join(lines), "", 0)], DOCS)
+    assert removed_lines(rows) == {(1, 1)} == lines_repeating_earlier_ones(rows)
+    plans = capsys.readouterr().out
+    assert "Generate" in plans and "InArrow" not in plans and "Python" not in plans
+
+
 def test_repeated_lines_match_all_pairs(docs, nothing):
     found, want = removed_lines(docs), lines_repeating_earlier_ones(docs)
     assert found == want and want
