@@ -238,6 +238,22 @@ def test_packing_loses_no_token_and_hardly_pads(docs, nothing):
     assert packing.pack(nothing, content).count() == 0
 
 
+def test_quality_learns_from_every_labelled_document(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice(["river", "stone", "light", "buy", "now", "cheap"][3 * (i % 2):][:3]) + str(rng.randrange(50))
+                      for _ in range(60)) for i in range(600)]
+    texts = [" ".join([text] * 50) for text in texts]  # too much for one dictionary at once
+    assert sum(map(len, texts)) > quality.CONDENSED_BYTES
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    labels = spark.range(600).select(F.col("id").alias("doc_id"), (1 - F.col("id") % 2).alias("quality"))
+    curve, seen = quality.fit_curve, []
+    monkeypatch.setattr(quality, "fit_curve", lambda figures: seen.append(figures.count()) or curve(figures))
+    model = quality.fit_quality(rows, labels)
+    assert seen == [600]
+    scores = {r.doc_id: r.score for r in quality.score_quality(rows, model).collect()}
+    assert sum((scores[i] >= 0.5) == (i % 2 == 0) for i in scores) > 590
+
+
 def test_quality_scores_tell_junk_from_prose(spark, nothing):
     prose = [t for t in some_texts(300, seed=5) if t and len(t) > 40]
     texts = [(i, t if i % 3 else re.sub(r"\S+", lambda m: m[0].upper() + "!!", t)) for i, t in enumerate(prose)]

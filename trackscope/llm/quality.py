@@ -1,9 +1,12 @@
 """Quality scores from how well a text compresses with known good and bad text.
 
-Two zstandard dictionaries are built from labelled text.  A text is compressed
-in short chunks with each; the difference of the two sizes over their sum, and
+Two zstandard dictionaries are built from all labelled text: tasks condense their
+share to dictionaries, and these again, until one of each label is left.  A text is
+compressed in short chunks with each; the difference of the two sizes over their sum, and
 the size with the good dictionary over the text's length, go through a
-logistic curve fitted to the labels.  The second figure is the scale of the
+logistic curve fitted to all labelled documents.  For that, each half of them is
+compressed with what the other half taught, as a text is shortened too well by a
+dictionary that it is part of.  The second figure is the scale of the
 first: junk that repeats itself compresses well with either dictionary.
 
 Defined cases: a null text counts as empty; an empty text gets the score of an
@@ -21,32 +24,38 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackscope.llm.columns import fold, whole_text
+from trackscope.llm.staging import stage
 
 CHUNK = 1024
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
-# Bounds on what is learned from: documents of each label for the
-# dictionaries, and documents for the curve.
-DICTIONARY_DOCS = 2000
-CURVE_DOCS = 20_000
+CONDENSED_BYTES = 8 << 20  # of text that become one dictionary at a time
 GOOD_FROM = 0.7
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Dictionaries for bad and good text, and the curve over their features."""
+    """Dictionaries for bad and good text, and the curve over their features.
+
+    Features are taken to the nearest value that the curve was fitted on: texts that
+    a dictionary holds themselves lie far outside.
+    """
 
     bad: bytes
     good: bytes
     curve: tuple[float, ...]
     constant: float | None = None
+    lowest: tuple[float, float] = (-1.0, 0.0)
+    highest: tuple[float, float] = (1.0, np.inf)
 
     def scores(self, texts: Iterator[str]) -> np.ndarray:
-        figures = features(texts, self.bad, self.good)
+        figures = np.clip(features(texts, self.bad, self.good), self.lowest, self.highest)
         return 1 / (1 + np.exp(-np.clip(terms(figures) @ np.array(self.curve), -30, 30)))
 
 
@@ -81,66 +90,81 @@ def terms(figures: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(d)), d, r, d * d, d * r, r * r])
 
 
-def fit_curve(figures: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by Newton steps over standardised terms, with a slight pull to zero."""
-    x = terms(figures)
-    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
-    mean[0], spread[0] = 0, 1
-    x, weights, pull = (x - mean) / spread, np.zeros(x.shape[1]), 1e-3 * np.eye(x.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - labels) / len(labels) + pull @ weights
-        bend = (x * (p * (1 - p))[:, None]).T @ x / len(labels) + pull
-        weights = weights - np.linalg.solve(bend, slope)
-    weights = weights / spread
-    weights[0] -= weights @ mean
-    return tuple(weights.tolist())
+def fit_curve(figures: DataFrame) -> tuple[float, ...]:
+    """Logistic regression of ``label`` on the terms of the features ``d`` and ``r``, with a slight pull to zero."""
+    d, r = F.col("d"), F.col("r")
+    rows = figures.select(F.col("label").cast("double").alias("label"),
+                          array_to_vector(F.array(d, r, d * d, d * r, r * r)).alias("features"))
+    fitted = LogisticRegression(regParam=1e-3, maxIter=100, tol=1e-8).fit(rows)
+    return (fitted.intercept, *fitted.coefficients.tolist())
+
+
+def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(half, label, chunk) of (half, label, text)."""
+    for batch in batches:
+        rows = [(half, label, part) for half, label, text in zip(batch["half"], batch["label"], batch["text"])
+                for part in chunks(text) if len(part) >= 8]
+        yield pd.DataFrame(rows, columns=["half", "label", "chunk"])
+
+
+def condense(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The chunks of a dictionary in place of each bounded run of chunks of one half and label."""
+    held: dict[tuple[int, int], list[bytes]] = {}
+    sizes: dict[tuple[int, int], int] = {}
+
+    def flush(key: tuple[int, int]) -> pd.DataFrame:
+        parts, size = held.pop(key), sizes.pop(key)
+        if size > DICTIONARY_BYTES:
+            content = build_dictionary(parts)
+            parts = [content[i:i + CHUNK] for i in range(0, len(content), CHUNK)]
+        return pd.DataFrame({"half": key[0], "label": key[1], "chunk": parts})
+
+    for batch in batches:
+        for half, label, chunk in zip(batch["half"], batch["label"], batch["chunk"]):
+            key = (half, label)
+            held.setdefault(key, []).append(chunk)
+            sizes[key] = sizes.get(key, 0) + len(chunk)
+            if sizes[key] >= CONDENSED_BYTES:
+                yield flush(key)
+    for key in list(held):
+        yield flush(key)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                 text_column: str = "text", label_column: str = "quality") -> QualityModel:
-    """Learn from a bounded sample of the labelled documents (see the module's bounds)."""
+    """Learn from all labelled documents."""
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     known = (labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull())
-             .groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("int").alias("label"))
-             .join(texts.select("id"), "id", "left_semi"))
-    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+             .groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("int").alias("label")))
+    labelled = texts.join(known, "id").select(
+        F.pmod(F.xxhash64("id", F.lit("quality")), F.lit(2)).cast("int").alias("half"), "label", "text")
+    sizes = {r["label"]: r["bytes"] for r in
+             labelled.groupBy("label").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()}
     if len(sizes) < 2:
         return QualityModel(b"", b"", (), constant=float(next(iter(sizes), 1)))
-    # A document's place in a stable random order decides what it is used for.
-    place = F.pmod(F.xxhash64("id", F.lit("quality sample")), F.lit(1_000_003)) / 1_000_003
-    share = F.when(F.col("label") == 1, F.lit(min(0.5, DICTIONARY_DOCS / sizes[1]))).otherwise(
-        F.lit(min(0.5, DICTIONARY_DOCS / sizes[0])))
-    curve_share = min(0.5, CURVE_DOCS / sum(sizes.values()))
 
-    def sample(which: Column) -> DataFrame:
-        return texts.join(F.broadcast(known.where(which)), "id").select("label", "text")
+    pieces, size = labelled.mapInPandas(cut, "half int, label int, chunk binary"), sum(sizes.values())
+    while size > CONDENSED_BYTES:
+        pieces = stage(pieces.mapInPandas(condense, pieces.schema), "quality_pieces")
+        size = pieces.agg(F.sum(F.octet_length("chunk"))).first()[0]
+        pieces = pieces.coalesce(-(-size // (2 * CONDENSED_BYTES)))
+    samples = (pieces.toPandas().sort_values(["label", "chunk"]).sample(frac=1, random_state=0))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for label, text in zip(batch["label"], batch["text"]):
-                rows += [(label, p) for p in chunks(text) if len(p) >= 8]
-            yield pd.DataFrame(rows, columns=["label", "chunk"])
-
-    samples = (sample(place < share).mapInPandas(cut, "label int, chunk binary").toPandas()
-               .sort_values(["label", "chunk"]).sample(frac=1, random_state=0))
-    built = []
-    for label in (0, 1):
-        parts = [bytes(c) for c in samples["chunk"][samples["label"] == label]]
-        built.append(build_dictionary(parts))
-    bad, good = built
+    def dictionaries(rows: pd.DataFrame) -> tuple[bytes, bytes]:
+        bad, good = (build_dictionary([bytes(c) for c in rows["chunk"][rows["label"] == label]]) for label in (0, 1))
+        return bad, good
+
+    others = [dictionaries(samples[samples["half"] != half]) for half in (0, 1)]
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            figures = features(batch["text"], bad, good)
-            yield pd.DataFrame({"label": batch["label"], "d": figures[:, 0], "r": figures[:, 1]})
-
-    held = (sample(place >= 1 - curve_share).mapInPandas(measure, "label int, d double, r double")
-            .toPandas().sort_values(["label", "d", "r"]))
-    if held["label"].nunique() < 2:
-        return QualityModel(b"", b"", (), constant=sizes[1] / sum(sizes.values()))
-    return QualityModel(bad, good, fit_curve(held[["d", "r"]].to_numpy(), held["label"].to_numpy()))
+            for half, rows in batch.groupby("half"):
+                figures = features(rows["text"], *others[half])
+                yield pd.DataFrame({"label": rows["label"], "d": figures[:, 0], "r": figures[:, 1]})
+
+    figures = stage(labelled.mapInPandas(measure, "label int, d double, r double"), "quality_figures")
+    low_d, low_r, high_d, high_r = figures.agg(F.min("d"), F.min("r"), F.max("d"), F.max("r")).first()
+    return QualityModel(*dictionaries(samples), fit_curve(figures), lowest=(low_d, low_r), highest=(high_d, high_r))
 
 
 def build_dictionary(parts: list[bytes]) -> bytes:
